@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import weekly
+from stockroom.operators import (
+    dimensions, quality, rankings, rollups, sales_reports, stock, trends, weekly)
+from stockroom.plans import cleaning
+from stockroom.session import scratch_path
 from stockroom.sources.tables import Tables
 
 
@@ -53,3 +56,286 @@ def fact_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Weekly revenue from raw lines, weekly sales and the fact side by side."""
     t = Tables(spark, root)
     return weekly.fact_revenue_reconciliation(t.sales, t.inventory, t.calendar)
+
+
+def weekly_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly sales totals per store."""
+    t = Tables(spark, root)
+    return sales_reports.weekly_store_sales(t.sales, t.calendar)
+
+
+def weekly_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly units and revenue per product category and subcategory."""
+    t = Tables(spark, root)
+    return sales_reports.weekly_category_sales(t.sales, t.calendar, t.products)
+
+
+def fiscal_month_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Fiscal-month sales per store and product."""
+    t = Tables(spark, root)
+    return sales_reports.fiscal_month_sales(t.sales, t.calendar)
+
+
+def gross_margin_by_store_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly revenue, cost and margin per store against the reported margin."""
+    t = Tables(spark, root)
+    return sales_reports.gross_margin_by_store_week(t.sales, t.calendar)
+
+
+def discount_depth_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly discount share of gross sales per category."""
+    t = Tables(spark, root)
+    return sales_reports.discount_depth_by_category(t.sales, t.calendar, t.products)
+
+
+def returns_by_store_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly returns per store and their share of sales."""
+    t = Tables(spark, root)
+    return sales_reports.returns_by_store_week(t.sales, t.calendar)
+
+
+def basket_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly basket counts, size and value per store."""
+    t = Tables(spark, root)
+    return sales_reports.basket_metrics(t.sales, t.calendar)
+
+
+def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by weekday and hour of day."""
+    t = Tables(spark, root)
+    return sales_reports.hourly_sales_profile(t.sales, t.calendar)
+
+
+def shipping_cost_share(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly shipping cost share of shipped revenue per store."""
+    t = Tables(spark, root)
+    return sales_reports.shipping_cost_share(t.sales, t.calendar)
+
+
+def brand_share_in_category(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly brand revenue share within its category."""
+    t = Tables(spark, root)
+    return sales_reports.brand_share_in_category(t.sales, t.calendar, t.products)
+
+
+def franchise_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Franchised against company-run stores by year."""
+    t = Tables(spark, root)
+    return sales_reports.franchise_comparison(t.sales, t.calendar, t.stores)
+
+
+def store_size_productivity(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly revenue per square foot per store."""
+    t = Tables(spark, root)
+    return sales_reports.store_size_productivity(t.sales, t.calendar, t.stores)
+
+
+def top_products_by_store_week(spark: SparkSession, root: str) -> DataFrame:
+    """Five best-selling products per store and week."""
+    t = Tables(spark, root)
+    return rankings.top_products_by_store_week(t.sales, t.calendar)
+
+
+def top_stores_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Ten highest-revenue stores per quarter."""
+    t = Tables(spark, root)
+    return rankings.top_stores_by_quarter(t.sales, t.calendar)
+
+
+def product_rank_in_category(spark: SparkSession, root: str) -> DataFrame:
+    """Product revenue rank and share within its category per year."""
+    t = Tables(spark, root)
+    return rankings.product_rank_in_category(t.sales, t.calendar, t.products)
+
+
+def region_market_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly revenue rolled up the store geography."""
+    t = Tables(spark, root)
+    return rollups.region_market_rollup(t.sales, t.calendar, t.stores)
+
+
+def category_region_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly revenue cube over category and country."""
+    t = Tables(spark, root)
+    return rollups.category_region_cube(t.sales, t.calendar, t.stores, t.products)
+
+
+def year_over_year_weekly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly store revenue against the same week a year earlier."""
+    t = Tables(spark, root)
+    return trends.year_over_year_weekly_sales(t.sales, t.calendar)
+
+
+def moving_average_weekly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Four-week moving average of revenue per store and product."""
+    t = Tables(spark, root)
+    return trends.moving_average_weekly_sales(t.sales, t.calendar)
+
+
+def ytd_sales_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Fiscal year-to-date revenue per store by week."""
+    t = Tables(spark, root)
+    return trends.ytd_sales_by_store(t.sales, t.calendar)
+
+
+def price_change_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Days a product's selling price changed."""
+    t = Tables(spark, root)
+    return trends.price_change_detection(t.sales)
+
+
+def out_of_stock_rate_by_store_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly out-of-stock share of stock days per store."""
+    t = Tables(spark, root)
+    return stock.out_of_stock_rate_by_store_week(t.inventory, t.calendar)
+
+
+def low_stock_days(spark: SparkSession, root: str) -> DataFrame:
+    """Store-product days with stock below units sold."""
+    t = Tables(spark, root)
+    return stock.low_stock_days(t.inventory, t.sales)
+
+
+def weeks_of_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Closing stock over average weekly units of four weeks."""
+    t = Tables(spark, root)
+    return stock.weeks_of_supply(t.inventory, t.sales, t.calendar)
+
+
+def sell_through_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly units sold over units sold plus closing stock."""
+    t = Tables(spark, root)
+    return stock.sell_through_rate(t.inventory, t.sales, t.calendar)
+
+
+def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly units sold over average units held per store."""
+    t = Tables(spark, root)
+    return stock.inventory_turnover(t.inventory, t.sales, t.calendar)
+
+
+def inventory_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stock series with missing days."""
+    t = Tables(spark, root)
+    return stock.inventory_gap_days(t.inventory, t.calendar)
+
+
+def stock_carry_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-free daily stock series, carrying the last known value."""
+    t = Tables(spark, root)
+    return stock.stock_carry_forward(t.inventory, t.calendar)
+
+
+def waste_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    """Fiscal-month waste per product category."""
+    t = Tables(spark, root)
+    return stock.waste_by_category_month(t.inventory, t.calendar, t.products)
+
+
+def promotion_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Units per day on promotion against other days per product."""
+    t = Tables(spark, root)
+    return stock.promotion_lift(t.inventory, t.sales)
+
+
+def delivery_lead_days(spark: SparkSession, root: str) -> DataFrame:
+    """Next-delivery lead times per store."""
+    t = Tables(spark, root)
+    return stock.delivery_lead_days(t.inventory)
+
+
+def out_of_stock_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive out-of-stock days."""
+    t = Tables(spark, root)
+    return stock.out_of_stock_streaks(t.inventory)
+
+
+def dead_stock_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of four or more stocked weeks without a sale."""
+    t = Tables(spark, root)
+    return stock.dead_stock_weeks(t.inventory, t.sales, t.calendar)
+
+
+def weekly_assortment(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly products stocked, sold and idle per store."""
+    t = Tables(spark, root)
+    return stock.weekly_assortment(t.inventory, t.sales, t.calendar)
+
+
+def product_lifecycle_dates(spark: SparkSession, root: str) -> DataFrame:
+    """First and last sale and stock dates per product."""
+    t = Tables(spark, root)
+    return stock.product_lifecycle_dates(t.sales, t.inventory, t.products)
+
+
+def sales_without_stock_row(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines without a stock row on their day."""
+    t = Tables(spark, root)
+    return stock.sales_without_stock_row(t.sales, t.inventory)
+
+
+def orphan_keys_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with null or unknown store and product keys."""
+    t = Tables(spark, root)
+    return quality.orphan_keys_audit(t.sales, t.inventory, t.stores, t.products)
+
+
+def off_calendar_dates_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with null or off-calendar dates."""
+    t = Tables(spark, root)
+    return quality.off_calendar_dates_audit(t.sales, t.inventory, t.calendar)
+
+
+def duplicate_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines present more than once, with copy counts."""
+    t = Tables(spark, root)
+    return quality.duplicate_sales_lines(t.sales)
+
+
+def sales_amount_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose amount disagrees with quantity x price - discount."""
+    t = Tables(spark, root)
+    return quality.sales_amount_consistency(t.sales)
+
+
+def trans_time_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing or impossible times of day per store."""
+    t = Tables(spark, root)
+    return quality.trans_time_validation(t.sales)
+
+
+def calendar_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Fiscal weeks checked for seven consecutive days and one week end."""
+    t = Tables(spark, root)
+    return quality.calendar_validation(t.calendar)
+
+
+def store_dimension_clean(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per store."""
+    t = Tables(spark, root)
+    return dimensions.store_dimension_clean(t.stores)
+
+
+def product_dimension_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product with trimmed names."""
+    t = Tables(spark, root)
+    return dimensions.product_dimension_dedup(t.products)
+
+
+def schema_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the declared NOT NULL and varchar limits per column."""
+    t = Tables(spark, root)
+    return quality.schema_violations({"stores": t.stores, "calendar_days": t.calendar})
+
+
+def dedupe_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales without exact repeated lines; removed copies go to a side table."""
+    t = Tables(spark, root)
+    return cleaning.write_dedupe_sales(spark, t.sales, scratch_path(spark, "dedupe_sales"))
+
+
+def quarantine_invalid_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines labelled with the rules they break; clean and quarantine tables written."""
+    t = Tables(spark, root)
+    return cleaning.write_quarantine_sales(spark, t.sales, t.calendar, t.stores, t.products,
+                                           scratch_path(spark, "quarantine_invalid_sales"))
