@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.dims import first_by_nulls_last
-from stockroom.functions.joins import broadcast_if_small
+from stockroom.functions.joins import broadcast_if_small, join_null_safe
 from stockroom.functions.numeric import MONEY, ratio
 from stockroom.operators.trends import week_index
 from stockroom.operators.weekly import K, closing_stock_per_week, weekly_sales
@@ -101,7 +101,8 @@ def weeks_of_supply(inventory: DataFrame, sales: DataFrame, calendar: DataFrame,
                      F.coalesce("units", F.lit(0).cast(MONEY)).cast(MONEY).alias("units"),
                      F.lit(False).alias("_c")))
     both = closing.unionByName(units).join(idx, "yr_wk_num", "left")
-    w = Window.partitionBy(*PAIR).orderBy("wk_idx").rangeBetween(-(weeks - 1), 0)
+    w = (Window.partitionBy(*PAIR, F.col("wk_idx").isNull()).orderBy("wk_idx")
+         .rangeBetween(-(weeks - 1), 0))
     avg = (F.sum("units").over(w).cast("double") / weeks)
     out = both.withColumn("avg_weekly_units", avg).where(F.col("_c"))
     return out.select(*K, "on_hand", "avg_weekly_units",
@@ -280,7 +281,7 @@ def weekly_assortment(inventory: DataFrame, sales: DataFrame, calendar: DataFram
     sold = (_keys_present(sales, "trans_dt", "store_key", "prod_key").where(F.col("sales_qty") > 0)
             .withColumnRenamed("trans_dt", "cal_dt").join(weeks, "cal_dt")
             .select(*K).distinct().withColumn("so", F.lit(True)))
-    both = stocked.join(sold, K, "full")
+    both = join_null_safe(stocked, sold, K, "full")
     st, so = F.coalesce("st", F.lit(False)), F.coalesce("so", F.lit(False))
     return both.groupBy("yr_wk_num", "store_key").agg(
         F.count(F.when(st, 1)).alias("stocked_products"),

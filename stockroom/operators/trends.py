@@ -60,7 +60,8 @@ def ytd_sales_by_store(sales: DataFrame, calendar: DataFrame) -> DataFrame:
                           "trans_dt", "yr_num", "wk_num")
     rev = lines.groupBy("yr_num", "wk_num", "store_key").agg(
         F.coalesce(F.sum("sales_amt"), F.lit(0).cast(MONEY)).cast(MONEY).alias("week_revenue"))
-    w = (Window.partitionBy("store_key", "yr_num").orderBy("wk_num")
+    # Weeks without a number are a group of their own, never earlier than a numbered week.
+    w = (Window.partitionBy("store_key", "yr_num", F.col("wk_num").isNull()).orderBy("wk_num")
          .rangeBetween(Window.unboundedPreceding, 0))
     return rev.withColumn("ytd_revenue", F.sum("week_revenue").over(w).cast(MONEY))
 
