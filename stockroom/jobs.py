@@ -7,11 +7,16 @@ all of its work to Spark.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockroom.operators import (
     dimensions, quality, rankings, rollups, sales_reports, stock, trends, weekly)
-from stockroom.plans import cleaning
+from stockroom import schemas
+from stockroom.operators import readiness
+from stockroom.plans import batch, cleaning, export
 from stockroom.session import scratch_path
 from stockroom.sources.tables import Tables
 
@@ -339,3 +344,122 @@ def quarantine_invalid_sales(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return cleaning.write_quarantine_sales(spark, t.sales, t.calendar, t.stores, t.products,
                                            scratch_path(spark, "quarantine_invalid_sales"))
+
+
+# -- landing listings --------------------------------------------------------
+
+def parse_landing_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Each landing listing entry parsed into table, batch date and snapshot path."""
+    t = Tables(spark, root)
+    return readiness.parse_manifest(t.landing).select(
+        "path", "size_bytes", "table_name", "batch_date", "snapshot_path", "is_marker")
+
+
+def batch_readiness_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Complete and incomplete daily batches with missing and unexpected tables."""
+    t = Tables(spark, root)
+    return readiness.batch_readiness(readiness.parse_manifest(t.landing))
+
+
+def batch_trigger_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Table-to-path payload of every complete batch."""
+    t = Tables(spark, root)
+    parsed = readiness.parse_manifest(t.landing)
+    return readiness.batch_paths(parsed, readiness.batch_readiness(parsed))
+
+
+# -- exports, publishing and batch runs --------------------------------------
+
+def _as_date(value) -> dt.date:
+    if value is None:
+        return dt.date.today()
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
+def source_frames(spark: SparkSession, root: str) -> export.SourceFrames:
+    t = Tables(spark, root)
+    return export.SourceFrames(calendar=t.calendar, inventory=t.inventory, product=t.products,
+                               sales=t.sales, store=t.stores)
+
+
+def nightly_snapshot_export(spark: SparkSession, root: str, as_of=None,
+                            landing_root: str | None = None) -> DataFrame:
+    """Export the five dated snapshots for ``as_of`` (today by default) into
+    ``landing_root`` and report rows written per table."""
+    day = _as_date(as_of)
+    run = scratch_path(spark, "snapshot_export")
+    report = export.export_snapshots(spark, source_frames(spark, root), day,
+                                     landing_root or f"{run}/landing", f"{run}/staging")
+    return report.select("table_name", "file_name", "rows_written")
+
+
+def manual_snapshot_export(spark: SparkSession, root: str, as_of=None,
+                           landing_root: str | None = None) -> DataFrame:
+    """Export snapshots for ``as_of`` and for the following day in one run."""
+    day = _as_date(as_of)
+    run = scratch_path(spark, "manual_export")
+    landing = landing_root or f"{run}/landing"
+    frames = source_frames(spark, root)
+    parts = []
+    for i, d in enumerate((day, day + dt.timedelta(days=1))):
+        rep = export.export_snapshots(spark, frames, d, landing, f"{run}/staging{i}")
+        parts.append(rep.select(F.lit(d).alias("batch_date"), "table_name", "rows_written"))
+    return parts[0].unionByName(parts[1])
+
+
+def export_size_check(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each as-of snapshot's bytes against the single-file export cap."""
+    day = _as_date(as_of)
+    run = scratch_path(spark, "export_size_check")
+    report = export.export_snapshots(spark, source_frames(spark, root), day,
+                                     f"{run}/landing", f"{run}/staging")
+    return report.select("table_name", "rows_written", "bytes",
+                         (F.col("bytes") > schemas.EXPORT_FILE_CAP_BYTES).alias("over_cap"))
+
+
+def publish_dimensions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish calendar, store and product as header CSV next to the fact."""
+    t = Tables(spark, root)
+    dims = {"calendar": t.calendar, "store": t.stores, "product": t.products}
+    return batch.publish_dimensions(spark, dims, out_root or scratch_path(spark, "publish"))
+
+
+def weekly_fact_batch_run(spark: SparkSession, root: str, as_of=None,
+                          out_root: str | None = None) -> DataFrame:
+    """Export the as-of batch, then run the weekly transform on its five
+    snapshots and return the published fact."""
+    day = _as_date(as_of)
+    run = scratch_path(spark, "batch_run")
+    export.export_snapshots(spark, source_frames(spark, root), day, f"{run}/landing", f"{run}/staging")
+    paths = {t: f"{run}/landing/{export.snapshot_name(t, day)}" for t in readiness.REQUIRED_TABLES}
+    return batch.run_batch(spark, paths, out_root or f"{run}/out")
+
+
+def daily_etl_run(spark: SparkSession, root: str, as_of=None, out_root: str | None = None) -> DataFrame:
+    """The whole daily run for ``as_of``: export, gate, transform and publish."""
+    day = _as_date(as_of)
+    run = scratch_path(spark, "daily_run")
+    return batch.daily_run(spark, source_frames(spark, root), day, f"{run}/landing",
+                           f"{run}/staging", out_root or f"{run}/out")
+
+
+def fact_snapshot_history(spark: SparkSession, root: str, dates=(), history_root: str | None = None) -> DataFrame:
+    """The weekly fact for each as-of date in ``dates``, kept as dated partitions."""
+    t = Tables(spark, root)
+    path = history_root or scratch_path(spark, "fact_history")
+    for d in dates:
+        batch.write_fact_snapshot(t.sales, t.inventory, t.calendar, _as_date(d), path)
+    return batch.read_fact_history(spark, path)
+
+
+SERVING_VIEW = "weekly_fact_serving"
+
+
+def serving_view(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly fact with store and product attributes, registered as the
+    temporary view ``weekly_fact_serving``."""
+    t = Tables(spark, root)
+    fact = weekly.weekly_fact(t.sales, t.inventory, t.calendar)
+    view = weekly.serving_view(fact, t.stores, t.products)
+    view.createOrReplaceTempView(SERVING_VIEW)
+    return spark.table(SERVING_VIEW)
