@@ -463,3 +463,65 @@ def serving_view(spark: SparkSession, root: str) -> DataFrame:
     view = weekly.serving_view(fact, t.stores, t.products)
     view.createOrReplaceTempView(SERVING_VIEW)
     return spark.table(SERVING_VIEW)
+
+
+# -- streaming ---------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, table: str):
+    from stockroom.streaming.common import table_stream
+    return table_stream(spark, root, table, Tables(spark, root).table(table).schema)
+
+
+def streaming_weekly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly sales maintained from the sales line stream, late lines included."""
+    from stockroom.streaming import sales as streaming_sales
+    run = scratch_path(spark, "streaming_weekly_sales")
+    streaming_sales.run_weekly_sales(_stream(spark, root, "pos_sales"), Tables(spark, root).calendar,
+                                     f"{run}/out", f"{run}/checkpoint")
+    return streaming_sales.weekly_sales_result(spark, f"{run}/out")
+
+
+def streaming_daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Running daily revenue, lines and returns per store from the sales stream."""
+    from stockroom.streaming import sales as streaming_sales
+    run = scratch_path(spark, "streaming_daily_revenue")
+    streaming_sales.run_daily_store_revenue(_stream(spark, root, "pos_sales"), f"{run}/out",
+                                            f"{run}/checkpoint")
+    return streaming_sales.daily_store_revenue_result(spark, f"{run}/out")
+
+
+def streaming_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct sales line forwarded once from the stream."""
+    from stockroom.streaming import sales as streaming_sales
+    run = scratch_path(spark, "streaming_dedup")
+    streaming_sales.run_sales_dedup(_stream(spark, root, "pos_sales"), f"{run}/clean",
+                                    f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/clean")
+
+
+def streaming_sales_stock_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Each streamed sales line with that day's stock position."""
+    from stockroom.streaming import sales as streaming_sales
+    run = scratch_path(spark, "streaming_enrich")
+    streaming_sales.run_sales_stock_enrich(_stream(spark, root, "pos_sales"),
+                                           Tables(spark, root).inventory, f"{run}/enriched",
+                                           f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/enriched")
+
+
+def streaming_out_of_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per store, product and day reported out of stock."""
+    from stockroom.streaming import inventory as streaming_inventory
+    run = scratch_path(spark, "streaming_alerts")
+    streaming_inventory.run_out_of_stock_alerts(_stream(spark, root, "inventory"), f"{run}/out",
+                                                f"{run}/checkpoint")
+    return streaming_inventory.alert_table(spark, f"{run}/out")
+
+
+def streaming_readiness_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Batch readiness tracked as landing listing rows stream in, with ready_at."""
+    from stockroom.streaming import readiness as streaming_readiness
+    run = scratch_path(spark, "streaming_readiness")
+    streaming_readiness.run_readiness_monitor(_stream(spark, root, "landing_files"), f"{run}/out",
+                                              f"{run}/checkpoint")
+    return streaming_readiness.readiness_table(spark, f"{run}/out")
