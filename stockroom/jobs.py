@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import (
-    dimensions, quality, rankings, rollups, sales_reports, stock, trends, weekly)
+    approx, baskets, dimensions, quality, rankings, rollups, sales_reports, stock, trends, weekly)
 from stockroom import schemas
 from stockroom.operators import readiness
 from stockroom.plans import batch, cleaning, export
@@ -525,3 +525,42 @@ def streaming_readiness_monitor(spark: SparkSession, root: str) -> DataFrame:
     streaming_readiness.run_readiness_monitor(_stream(spark, root, "landing_files"), f"{run}/out",
                                               f"{run}/checkpoint")
     return streaming_readiness.readiness_table(spark, f"{run}/out")
+
+
+# -- approximate aggregates, sampling and baskets ----------------------------
+
+def approx_distinct_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct baskets per store and week."""
+    t = Tables(spark, root)
+    return approx.approx_distinct_baskets(t.sales, t.calendar)
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile price per category and year."""
+    t = Tables(spark, root)
+    return approx.approx_price_quantiles(t.sales, t.calendar, t.products)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter products by number of sales lines."""
+    t = Tables(spark, root)
+    total = t.sales.where(F.col("prod_key").isNotNull()).count()
+    return approx.approx_top_products(t.sales, total)
+
+
+def sampled_sales_audit(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent sample of sales lines (seed 17)."""
+    return approx.sampled_lines(Tables(spark, root).sales, 0.01, 17)
+
+
+def basket_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs bought together in at least three baskets, with support and lift."""
+    sales = Tables(spark, root).sales
+    return baskets.basket_pair_affinity(sales, baskets.count_baskets(sales))
+
+
+def product_affinity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Products grouped into components connected by frequent co-purchase."""
+    sales = Tables(spark, root).sales
+    pairs = baskets.basket_pair_affinity(sales, baskets.count_baskets(sales))
+    return baskets.product_affinity_groups(spark, pairs)
