@@ -564,3 +564,45 @@ def product_affinity_groups(spark: SparkSession, root: str) -> DataFrame:
     sales = Tables(spark, root).sales
     pairs = baskets.basket_pair_affinity(sales, baskets.count_baskets(sales))
     return baskets.product_affinity_groups(spark, pairs)
+
+
+# -- models --------------------------------------------------------------------
+
+def stockout_risk_model(spark: SparkSession, root: str, train_until, score_from, score_to,
+                        model_path: str | None = None) -> DataFrame:
+    """Train a next-day stock-out classifier on data up to ``train_until``,
+    save it, and score labelled stock days from ``score_from`` to ``score_to``."""
+    from stockroom.plans import models
+    t = Tables(spark, root)
+    examples = models.stockout_examples(t.inventory, t.sales).checkpoint()
+    model = models.train_stockout_model(examples, _as_date(train_until))
+    models.save_model(model, model_path or scratch_path(spark, "stockout_model"))
+    return models.score_stockout(model, examples, _as_date(score_from), _as_date(score_to))
+
+
+def weekly_demand_forecast(spark: SparkSession, root: str, last_train_week: int,
+                           horizon: int = 4, out_path: str | None = None) -> DataFrame:
+    """Forecast weekly units per store and product for the ``horizon`` weeks after
+    ``last_train_week``, from history up to that week only; forecasts are written."""
+    from stockroom.plans import models
+    t = Tables(spark, root)
+    last = models.week_position(spark, t.calendar, last_train_week)
+    weight = models.fit_demand_blend(t.sales, t.calendar, last, horizon)
+    fc = models.forecast_demand(t.sales, t.calendar, last, weight, horizon)
+    path = out_path or scratch_path(spark, "demand_forecast")
+    fc.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """Price elasticity of daily units per product category."""
+    from stockroom.plans import models
+    t = Tables(spark, root)
+    return models.price_elasticity(t.sales, t.products)
+
+
+def store_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Stores clustered by sales and stock behaviour."""
+    from stockroom.plans import models
+    t = Tables(spark, root)
+    return models.segment_stores(models.store_profiles(t.sales, t.inventory, t.calendar))
