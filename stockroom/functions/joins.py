@@ -11,13 +11,27 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fits_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; reads at most
+    ``max_rows + 1`` of them.  The answer is remembered on the DataFrame."""
+    known = getattr(df, "_stockroom_row_bound", None)
+    if known is not None and known[0] == max_rows:
+        return known[1]
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    df._stockroom_row_bound = (max_rows, fits)
+    return fits
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  Larger inputs are left to
-    the planner, which shuffles both sides (and splits skewed partitions).
+    ``bounded_by`` names a DataFrame with at least as many rows as ``df``
+    (for example the table ``df`` was projected from), whose checked size is
+    reused.  Larger inputs are left to the planner, which shuffles both sides
+    and splits skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if fits_rows(bounded_by if bounded_by is not None else df, max_rows):
         return F.broadcast(df)
     return df
 
@@ -28,7 +42,7 @@ def calendar_lookup(calendar: DataFrame, *attrs: str) -> DataFrame:
     Repeated calendar dates are kept, so a date listed twice pairs twice, as
     an inner join on the calendar does.
     """
-    return broadcast_if_small(calendar.select("cal_dt", *attrs))
+    return broadcast_if_small(calendar.select("cal_dt", *attrs), bounded_by=calendar)
 
 
 def with_calendar(df: DataFrame, calendar: DataFrame, date_col: str, *attrs: str) -> DataFrame:

@@ -71,7 +71,7 @@ def orphan_keys_audit(sales: DataFrame, inventory: DataFrame, stores: DataFrame,
 
 def off_calendar_dates_audit(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Fact rows whose date is null or not a calendar date (dropped by every weekly job)."""
-    cal = broadcast_if_small(calendar.select("cal_dt").distinct().withColumn("_in", F.lit(True)))
+    cal = broadcast_if_small(calendar.select("cal_dt").distinct().withColumn("_in", F.lit(True)), bounded_by=calendar)
     parts = []
     for table, df, col in (("pos_sales", sales, "trans_dt"), ("inventory", inventory, "cal_dt")):
         per_day = df.groupBy(F.col(col).alias("cal_dt")).agg(F.count(F.lit(1)).alias("n"))

@@ -32,7 +32,7 @@ def _keys_present(df: DataFrame, *cols: str) -> DataFrame:
 def distinct_days(calendar: DataFrame, *attrs: str) -> DataFrame:
     """Distinct (cal_dt, attrs) of the calendar, broadcast when small: each
     stock day maps once to each period its date belongs to."""
-    return broadcast_if_small(calendar.select("cal_dt", *attrs).distinct())
+    return broadcast_if_small(calendar.select("cal_dt", *attrs).distinct(), bounded_by=calendar)
 
 
 def stock_days(inventory: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def low_stock_days(inventory: DataFrame, sales: DataFrame) -> DataFrame:
 def weekly_units(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Units sold per week, store and product, every line counted."""
     lines = sales.select("trans_dt", "store_key", "prod_key", "sales_qty")
-    cal = broadcast_if_small(calendar.select(F.col("cal_dt").alias("trans_dt"), "yr_wk_num"))
+    cal = broadcast_if_small(calendar.select(F.col("cal_dt").alias("trans_dt"), "yr_wk_num"), bounded_by=calendar)
     return lines.join(cal, "trans_dt").groupBy(*K).agg(F.sum("sales_qty").alias("units"))
 
 
@@ -128,7 +128,7 @@ def sell_through_rate(inventory: DataFrame, sales: DataFrame, calendar: DataFram
 def inventory_turnover(inventory: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Quarterly units sold per store divided by the average units held per stocked day."""
     lines = sales.where(F.col("store_key").isNotNull()).select("trans_dt", "store_key", "sales_qty")
-    cal = broadcast_if_small(calendar.select(F.col("cal_dt").alias("trans_dt"), "yr_qtr_num"))
+    cal = broadcast_if_small(calendar.select(F.col("cal_dt").alias("trans_dt"), "yr_qtr_num"), bounded_by=calendar)
     sold = lines.join(cal, "trans_dt").groupBy("yr_qtr_num", "store_key").agg(
         F.sum("sales_qty").alias("units_sold"))
     held = (inventory.where(F.col("store_key").isNotNull() & F.col("cal_dt").isNotNull()
@@ -172,7 +172,7 @@ def stock_carry_forward(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     known = (_keys_present(inventory, *DAY_KEY).where(F.col("inventory_on_hand_qty").isNotNull())
              .groupBy(*DAY_KEY).agg(F.max("inventory_on_hand_qty").alias("v")))
     spans = known.groupBy(*PAIR).agg(F.min("cal_dt").alias("f"), F.max("cal_dt").alias("l"))
-    cal_dates = broadcast_if_small(calendar.select("cal_dt").distinct())
+    cal_dates = broadcast_if_small(calendar.select("cal_dt").distinct(), bounded_by=calendar)
     days = (spans.select(*PAIR, F.explode(F.sequence("f", "l")).alias("cal_dt"))
             .join(cal_dates, "cal_dt").withColumn("emit", F.lit(True)))
     rows = days.join(known, DAY_KEY, "full")
@@ -189,7 +189,7 @@ def stock_carry_forward(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
 def waste_by_category_month(inventory: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
     """Fiscal-month waste per product category over distinct inventory rows."""
     inv = inventory.distinct().select("cal_dt", "prod_key", "waste_qty")
-    cal = broadcast_if_small(calendar.select("cal_dt", "yr_mnth_num"))
+    cal = broadcast_if_small(calendar.select("cal_dt", "yr_mnth_num"), bounded_by=calendar)
     per_prod = inv.join(cal, "cal_dt").groupBy("yr_mnth_num", "prod_key").agg(
         F.sum("waste_qty").alias("w"), F.count(F.when(F.col("waste_qty") > 0, 1)).alias("wr"),
         F.count(F.lit(1)).alias("sr"))
@@ -259,7 +259,7 @@ def dead_stock_weeks(inventory: DataFrame, sales: DataFrame, calendar: DataFrame
     idx = broadcast_if_small(week_index(calendar))
     closing = closing_stock_per_week(inventory, calendar).where(F.col("on_hand") > 0)
     sold_lines = sales.where(F.col("sales_qty") > 0).select("trans_dt", "store_key", "prod_key")
-    cal = broadcast_if_small(calendar.select(F.col("cal_dt").alias("trans_dt"), "yr_wk_num"))
+    cal = broadcast_if_small(calendar.select(F.col("cal_dt").alias("trans_dt"), "yr_wk_num"), bounded_by=calendar)
     sold = sold_lines.join(cal, "trans_dt").select(*K).distinct()
     idle = closing.join(sold, K, "left_anti").join(idx, "yr_wk_num")
     rn = F.row_number().over(Window.partitionBy(*PAIR).orderBy("wk_idx"))

@@ -26,6 +26,9 @@ from stockroom.functions.numeric import MONEY, round_ratio
 K = ["yr_wk_num", "store_key", "prod_key"]
 DAY_KEY = ["cal_dt", "store_key", "prod_key"]
 WEEK_END_DAY = "6"
+# Most distinct on-hand (or on-order) quantities that are broadcast to the
+# end-of-week filter; beyond it the filter is a shuffled semi-join.
+VALUE_SET_LIMIT = 1_000_000
 
 FACT_COLUMNS = [
     "yr_wk_num", "store_key", "prod_key", "total_sale_qty", "total_sale_amt",
@@ -130,8 +133,10 @@ def eow_stock(inventory: DataFrame, calendar: DataFrame, day: str = WEEK_END_DAY
         F.col("inventory_on_hand_qty").isNotNull()).distinct()
     on_order_values = week_end.select("inventory_on_order_qty").where(
         F.col("inventory_on_order_qty").isNotNull()).distinct()
-    matched = (inv.join(on_hand_values, "inventory_on_hand_qty", "left_semi")
-               .join(on_order_values, "inventory_on_order_qty", "left_semi"))
+    matched = (inv.join(broadcast_if_small(on_hand_values, VALUE_SET_LIMIT),
+                        "inventory_on_hand_qty", "left_semi")
+               .join(broadcast_if_small(on_order_values, VALUE_SET_LIMIT),
+                     "inventory_on_order_qty", "left_semi"))
     return matched.select(
         *K,
         F.col("inventory_on_hand_qty").alias("eow_on_hand"),

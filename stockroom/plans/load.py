@@ -3,13 +3,13 @@
 The five raw tables are (re)created with their declared types; each staged
 file is read skipping one header line and binding columns by position, as
 a warehouse bulk load does.  Declared NOT NULL and varchar(n) limits are not
-enforced by Spark, so violations are counted while the rows are written
-(one pass, through an observation) and the rows are loaded regardless.
+enforced by Spark, so violations are counted over the loaded table (a
+columnar scan of the limited columns) and the rows are loaded regardless.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import schemas
@@ -56,10 +56,8 @@ def load_raw_table(spark: SparkSession, database: str, table: str, path: str) ->
     """Overwrite ``database.table`` with the staged file at ``path``; return
     (table, rows loaded, null violations, length violations)."""
     schema, _ = RAW_TABLES[table]
-    obs = Observation()
-    staged = read_csv_by_position(spark, path, schema).observe(obs, *_violation_counts(table))
-    staged.write.insertInto(f"{database}.{table}", overwrite=True)
-    got = obs.get
+    read_csv_by_position(spark, path, schema).write.insertInto(f"{database}.{table}", overwrite=True)
+    got = spark.table(f"{database}.{table}").agg(*_violation_counts(table)).first()
     return table, int(got["rows"]), int(got["nulls"]), int(got["longs"])
 
 

@@ -9,7 +9,7 @@ same batch produces the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.sources import files
@@ -118,9 +118,8 @@ class IncrementalAppender:
         # A reliable checkpoint (in spark.checkpoint.dir) fixes the difference
         # before the append, so the write never reads the folder it extends.
         new = new.checkpoint(eager=True)
-        obs = Observation()
-        new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(self.table_path)
-        added = int(obs.get["n"])
+        added = new.count()
+        new.write.mode("append").parquet(self.table_path)
         log = self.spark.createDataFrame([(snapshot_date, added)], "snapshot_date date, rows_added bigint")
         log.write.mode("append").parquet(self.log_path)
         return added
