@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockroom import schemas
 from stockroom.functions.joins import broadcast_if_small
 from stockroom.functions.numeric import MONEY
+from stockroom.functions.rows import replicate_rows
 from stockroom.operators.sales_reports import hhmmss_parts
 
 SALES_COLUMNS = [f.name for f in schemas.SALES.fields]
@@ -106,10 +107,8 @@ def dedupe_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     copies = line_copies(sales)
     kept = copies.select(*SALES_COLUMNS)
-    removed = (copies.where(F.col("copies") > 1)
-               .select(*SALES_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_n"))
-               .drop("_n"))
-    return kept, removed
+    extra = copies.where(F.col("copies") > 1).select(*SALES_COLUMNS, (F.col("copies") - 1).alias("_n"))
+    return kept, replicate_rows(extra, "_n")
 
 
 REASONS = ["null_key", "off_calendar", "unknown_store", "unknown_product", "null_measure", "zero_qty"]

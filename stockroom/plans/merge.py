@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.functions.rows import replicate_rows
 from stockroom.sources import files
 
 
@@ -84,28 +85,51 @@ def missing_copies(snapshot: DataFrame, target: DataFrame) -> DataFrame:
         eq = F.col(c).eqNullSafe(F.col(f"_t_{c}"))
         cond = eq if cond is None else cond & eq
     need = (k.join(j, cond, "left")
-            .select(*cols, (F.col("_k") - F.coalesce(F.col("_j"), F.lit(0))).alias("_n"))
-            .where(F.col("_n") > 0))
-    return need.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_c")).drop("_c")
+            .select(*cols, (F.col("_k") - F.coalesce(F.col("_j"), F.lit(0))).alias("_n")))
+    return replicate_rows(need, "_n")
 
 
 class IncrementalAppender:
     """Appends the new lines of cumulative daily snapshots to a parquet table.
 
-    Each run compares the snapshot with the table row for row (with copy
-    counts), appends only what is missing and then records the snapshot
-    date in a commit log.  A run stopped midway is completed by rerunning
-    it; rerunning a committed date appends nothing.
+    The loaded rows are always a sub-multiset of the newest cumulative
+    snapshot, so a date whose line count equals the snapshot's holds exactly
+    the snapshot's lines; each run therefore compares per-date counts first
+    (a scan of one column) and matches rows, with copy counts, only on the
+    dates that differ.  Those dates reach the parquet scans as an ``IN``
+    filter; appended files are clustered by date, so row-group statistics
+    skip the rest of the history.
+    Missing lines are appended and the snapshot date is recorded in a commit
+    log.  A run stopped midway is completed by rerunning it; rerunning a
+    committed date appends nothing.
     """
 
-    def __init__(self, spark: SparkSession, table_path: str, log_path: str, schema):
+    def __init__(self, spark: SparkSession, table_path: str, log_path: str, schema,
+                 date_col: str = "trans_dt"):
         self.spark, self.table_path, self.log_path, self.schema = spark, table_path, log_path, schema
+        self.date_col = date_col
 
     def table(self) -> DataFrame:
         if files.exists(self.spark, self.table_path):
-            return self.spark.read.schema(self.schema).parquet(self.table_path)
+            return self.spark.read.parquet(self.table_path).select(*self.schema.fieldNames())
         return self.spark.createDataFrame([], self.schema)
 
+    def _append(self, new: DataFrame) -> int:
+        # A reliable checkpoint (in spark.checkpoint.dir) fixes the difference
+        # before the append, so the write never reads the folder it extends.
+        new = new.checkpoint(eager=True)
+        added = new.count()
+        new.write.mode("append").parquet(self.table_path)
+        return added
+
+    def changed_dates(self, snapshot: DataFrame) -> DataFrame:
+        """Dates (null included) whose line count differs between snapshot and table."""
+        d = self.date_col
+        snap = snapshot.groupBy(d).agg(F.count(F.lit(1)).alias("_s"))
+        have = self.table().groupBy(d).agg(F.count(F.lit(1)).alias("_t"))
+        both = snap.join(have.withColumnRenamed(d, "_d"), F.col(d).eqNullSafe(F.col("_d")), "left")
+        return both.where(F.col("_s") != F.coalesce(F.col("_t"), F.lit(0))).select(d)
+
     def last_committed(self):
         if not files.exists(self.spark, self.log_path):
             return None
@@ -114,12 +138,18 @@ class IncrementalAppender:
     def append(self, snapshot: DataFrame, snapshot_date) -> int:
         """Append the missing lines of ``snapshot`` and commit ``snapshot_date``.
         Returns the number of lines appended."""
-        new = missing_copies(snapshot.select(*self.schema.fieldNames()), self.table())
-        # A reliable checkpoint (in spark.checkpoint.dir) fixes the difference
-        # before the append, so the write never reads the folder it extends.
-        new = new.checkpoint(eager=True)
-        added = new.count()
-        new.write.mode("append").parquet(self.table_path)
+        snap = snapshot.select(*self.schema.fieldNames())
+        d = self.date_col
+        # One row per calendar date at most: a bounded list, sent as a literal filter.
+        dates = [r[0] for r in self.changed_dates(snap).collect()]
+        if not dates:
+            added = 0
+        else:
+            known = [x for x in dates if x is not None]
+            keep = F.col(d).isin(known) if known else F.lit(False)
+            if len(known) < len(dates):
+                keep = keep | F.col(d).isNull()
+            added = self._append(missing_copies(snap.where(keep), self.table().where(keep)))
         log = self.spark.createDataFrame([(snapshot_date, added)], "snapshot_date date, rows_added bigint")
         log.write.mode("append").parquet(self.log_path)
         return added

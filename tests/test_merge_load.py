@@ -68,3 +68,10 @@ def test_incremental_append_counts_copies(spark, tmp_dir):
     assert app.append(cut(days[2]), days[2]) == 3
     assert app.last_committed() == days[2]
     _same_multiset(app.table(), sales)
+
+
+def test_replicate_rows_splits_large_counts(spark):
+    from stockroom.functions.rows import replicate_rows
+    df = spark.createDataFrame([("a", 25), ("b", 0), ("c", 1), ("d", -3)], "k string, n long")
+    out = {r["k"]: r["count"] for r in replicate_rows(df, "n", chunk=4).groupBy("k").count().collect()}
+    assert out == {"a": 25, "c": 1}
