@@ -12,12 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import (
-    approx, baskets, dimensions, quality, rankings, rollups, sales_reports, stock, trends, weekly)
 from stockroom import schemas
-from stockroom.operators import readiness
-from stockroom.plans import batch, cleaning, export
+from stockroom.operators import (
+    approx, baskets, dimensions, quality, rankings, readiness, rollups, sales_reports, stock, trends,
+    weekly)
+from stockroom.plans import batch, cleaning, export, models
 from stockroom.session import scratch_path
+from stockroom.streaming import inventory as streaming_inventory
+from stockroom.streaming import readiness as streaming_readiness
+from stockroom.streaming import sales as streaming_sales
+from stockroom.streaming.common import table_stream
 from stockroom.sources.tables import Tables
 
 
@@ -468,13 +472,11 @@ def serving_view(spark: SparkSession, root: str) -> DataFrame:
 # -- streaming ---------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, table: str):
-    from stockroom.streaming.common import table_stream
     return table_stream(spark, root, table, Tables(spark, root).table(table).schema)
 
 
 def streaming_weekly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Weekly sales maintained from the sales line stream, late lines included."""
-    from stockroom.streaming import sales as streaming_sales
     run = scratch_path(spark, "streaming_weekly_sales")
     streaming_sales.run_weekly_sales(_stream(spark, root, "pos_sales"), Tables(spark, root).calendar,
                                      f"{run}/out", f"{run}/checkpoint")
@@ -483,7 +485,6 @@ def streaming_weekly_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Running daily revenue, lines and returns per store from the sales stream."""
-    from stockroom.streaming import sales as streaming_sales
     run = scratch_path(spark, "streaming_daily_revenue")
     streaming_sales.run_daily_store_revenue(_stream(spark, root, "pos_sales"), f"{run}/out",
                                             f"{run}/checkpoint")
@@ -492,7 +493,6 @@ def streaming_daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct sales line forwarded once from the stream."""
-    from stockroom.streaming import sales as streaming_sales
     run = scratch_path(spark, "streaming_dedup")
     streaming_sales.run_sales_dedup(_stream(spark, root, "pos_sales"), f"{run}/clean",
                                     f"{run}/checkpoint")
@@ -501,7 +501,6 @@ def streaming_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_sales_stock_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Each streamed sales line with that day's stock position."""
-    from stockroom.streaming import sales as streaming_sales
     run = scratch_path(spark, "streaming_enrich")
     streaming_sales.run_sales_stock_enrich(_stream(spark, root, "pos_sales"),
                                            Tables(spark, root).inventory, f"{run}/enriched",
@@ -511,7 +510,6 @@ def streaming_sales_stock_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_out_of_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One alert per store, product and day reported out of stock."""
-    from stockroom.streaming import inventory as streaming_inventory
     run = scratch_path(spark, "streaming_alerts")
     streaming_inventory.run_out_of_stock_alerts(_stream(spark, root, "inventory"), f"{run}/out",
                                                 f"{run}/checkpoint")
@@ -520,7 +518,6 @@ def streaming_out_of_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_readiness_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Batch readiness tracked as landing listing rows stream in, with ready_at."""
-    from stockroom.streaming import readiness as streaming_readiness
     run = scratch_path(spark, "streaming_readiness")
     streaming_readiness.run_readiness_monitor(_stream(spark, root, "landing_files"), f"{run}/out",
                                               f"{run}/checkpoint")
@@ -572,7 +569,6 @@ def stockout_risk_model(spark: SparkSession, root: str, train_until, score_from,
                         model_path: str | None = None) -> DataFrame:
     """Train a next-day stock-out classifier on data up to ``train_until``,
     save it, and score labelled stock days from ``score_from`` to ``score_to``."""
-    from stockroom.plans import models
     t = Tables(spark, root)
     examples = models.stockout_examples(t.inventory, t.sales).checkpoint()
     model = models.train_stockout_model(examples, _as_date(train_until))
@@ -584,7 +580,6 @@ def weekly_demand_forecast(spark: SparkSession, root: str, last_train_week: int,
                            horizon: int = 4, out_path: str | None = None) -> DataFrame:
     """Forecast weekly units per store and product for the ``horizon`` weeks after
     ``last_train_week``, from history up to that week only; forecasts are written."""
-    from stockroom.plans import models
     t = Tables(spark, root)
     last = models.week_position(spark, t.calendar, last_train_week)
     weight = models.fit_demand_blend(t.sales, t.calendar, last, horizon)
@@ -596,13 +591,11 @@ def weekly_demand_forecast(spark: SparkSession, root: str, last_train_week: int,
 
 def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
     """Price elasticity of daily units per product category."""
-    from stockroom.plans import models
     t = Tables(spark, root)
     return models.price_elasticity(t.sales, t.products)
 
 
 def store_segmentation(spark: SparkSession, root: str) -> DataFrame:
     """Stores clustered by sales and stock behaviour."""
-    from stockroom.plans import models
     t = Tables(spark, root)
     return models.segment_stores(models.store_profiles(t.sales, t.inventory, t.calendar))

@@ -4,7 +4,6 @@ import math
 import os
 
 import duckdb
-from pyspark.sql import functions as F
 
 from stockroom import jobs
 from stockroom.operators import approx, baskets
