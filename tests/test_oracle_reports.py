@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from stockroom import jobs, reference_sql
+from stockroom import jobs, plain_sql
 from tests.oracle import assert_same
 
-SQL = reference_sql.available("stockroom.operators")
+SQL = plain_sql.available("stockroom.operators")
 NAMES = sorted(n for n in SQL if n not in ("weekly_fact", "weekly_sales"))
 
 

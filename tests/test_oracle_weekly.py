@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from stockroom import jobs, reference_sql
+from stockroom import jobs, plain_sql
 from tests.oracle import assert_same
 
 FOLDERS = ["sf0.001", "odd"]
@@ -15,4 +15,4 @@ FOLDERS = ["sf0.001", "odd"]
 def test_weekly_against_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     df = getattr(jobs, name)(spark, root)
-    assert_same(df, root, reference_sql.load("stockroom.operators", name))
+    assert_same(df, root, plain_sql.load("stockroom.operators", name))
