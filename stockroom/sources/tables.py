@@ -45,3 +45,11 @@ class Tables:
     @cached_property
     def landing(self) -> DataFrame:
         return self.table("landing_files")
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Register each DataFrame as a temporary view under its name and run
+    ``sql`` (Spark SQL, CTEs allowed) over them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
