@@ -37,6 +37,7 @@ def test_load_raw_tables_by_position(spark, data_dir, tmp_dir):
 
 
 def test_upsert_replaces_inserts_and_is_idempotent(spark, tmp_dir):
+    # Product rows made up for the test.
     cols = ["prod_key", "prod_name", "status_code"]
     target = frames.products(spark, cols, [(1, "a", 1), (2, "b", 1), (3, "c", 1)])
     batch = frames.products(spark, cols, [(2, "b2", 2), (2, "b3", 1), (4, "d", 3), (None, "x", 1)])

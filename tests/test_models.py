@@ -12,6 +12,7 @@ from stockroom.plans import models
 from stockroom.sources.tables import Tables
 from tests import frames
 
+# Stock and sales series in this module are made up for the test.
 INV_COLS = ["cal_dt", "store_key", "prod_key", "inventory_on_hand_qty", "inventory_on_order_qty",
             "out_of_stock_flg"]
 

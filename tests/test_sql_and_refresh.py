@@ -37,6 +37,7 @@ def test_sql_over_views_matches_dataframe_operator(spark):
 
 
 def test_refresh_waits_for_complete_batches_and_ignores_late_older_ones(spark, tmp_dir):
+    # Store and product rows made up for the test.
     sales, inv, cal = _golden(spark)
     stores = frames.stores(spark, ["store_key", "store_desc"], [(1, "Main"), (2, "Second")])
     products = frames.products(spark, ["prod_key", "prod_name"], [(10, "A")])

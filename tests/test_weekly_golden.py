@@ -5,6 +5,7 @@ from decimal import Decimal
 from stockroom.operators import weekly
 from tests import frames
 
+# Sales and stock rows made up for the test; the expected fact was worked out by hand.
 SALES_COLS = ["trans_dt", "store_key", "prod_key", "sales_qty", "sales_amt", "sales_cost"]
 SALES_ROWS = [
     ("2024-01-07", 1, 10, 4, 10, 6),
