@@ -105,7 +105,11 @@ def dedupe_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     Lines differing in any column are all kept.  ``removed`` repeats a line
     (copies - 1) times, so kept + removed has as many rows as the input.
     """
-    copies = line_copies(sales)
+    return split_copies(line_copies(sales))
+
+
+def split_copies(copies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(kept, removed)`` from the output of ``line_copies``."""
     kept = copies.select(*SALES_COLUMNS)
     extra = copies.where(F.col("copies") > 1).select(*SALES_COLUMNS, (F.col("copies") - 1).alias("_n"))
     return kept, replicate_rows(extra, "_n")

@@ -17,7 +17,9 @@ def write_dedupe_sales(spark: SparkSession, sales: DataFrame, out_root: str) ->
     """Write ``sales_dedup`` (one copy of each distinct line) and
     ``sales_removed_copies`` (the other copies) under ``out_root``; return the
     de-duplicated table as read back."""
-    kept, removed = quality.dedupe_sales(sales)
+    # The twelve-column grouping feeds both outputs; a reliable checkpoint
+    # computes it once.
+    kept, removed = quality.split_copies(quality.line_copies(sales).checkpoint())
     kept.write.mode("overwrite").parquet(f"{out_root}/sales_dedup")
     removed.write.mode("overwrite").parquet(f"{out_root}/sales_removed_copies")
     return spark.read.parquet(f"{out_root}/sales_dedup")
