@@ -129,10 +129,12 @@ def eow_stock(inventory: DataFrame, calendar: DataFrame, day: str = WEEK_END_DAY
                          "inventory_on_hand_qty", "inventory_on_order_qty"),
         calendar, "cal_dt", "yr_wk_num", "day_of_wk_num")
     week_end = inv.where(F.col("day_of_wk_num") == day)
-    on_hand_values = week_end.select("inventory_on_hand_qty").where(
-        F.col("inventory_on_hand_qty").isNotNull()).distinct()
-    on_order_values = week_end.select("inventory_on_order_qty").where(
-        F.col("inventory_on_order_qty").isNotNull()).distinct()
+    # Each value set is computed once into spark.checkpoint.dir; its size
+    # check and the semi-join both read the small stored result.
+    on_hand_values = (week_end.select("inventory_on_hand_qty")
+                      .where(F.col("inventory_on_hand_qty").isNotNull()).distinct().checkpoint())
+    on_order_values = (week_end.select("inventory_on_order_qty")
+                       .where(F.col("inventory_on_order_qty").isNotNull()).distinct().checkpoint())
     matched = (inv.join(broadcast_if_small(on_hand_values, VALUE_SET_LIMIT),
                         "inventory_on_hand_qty", "left_semi")
                .join(broadcast_if_small(on_order_values, VALUE_SET_LIMIT),
