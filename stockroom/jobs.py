@@ -599,3 +599,9 @@ def store_segmentation(spark: SparkSession, root: str) -> DataFrame:
     """Stores clustered by sales and stock behaviour."""
     t = Tables(spark, root)
     return models.segment_stores(models.store_profiles(t.sales, t.inventory, t.calendar))
+
+
+def store_week_stock_health(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly stock health per store: stock-outs, low-stock days and waste."""
+    t = Tables(spark, root)
+    return stock.store_week_stock_health(t.inventory, t.sales, t.calendar)

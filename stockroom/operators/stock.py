@@ -329,3 +329,24 @@ def sales_without_stock_row(sales: DataFrame, inventory: DataFrame) -> DataFrame
     out = per_pair.join(stocked_pairs, PAIR, "left")
     return out.select(*PAIR, "unmatched_lines", "unmatched_amt", "first_dt", "last_dt",
                       F.col("_stocked").isNull().alias("never_stocked"))
+
+
+def store_week_stock_health(inventory: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per fiscal week and store combining stock health measures for
+    store managers: stock days, out-of-stock days and rate, low-stock days
+    (lowest on-hand below the units sold that day) and waste over distinct
+    inventory rows."""
+    weeks = distinct_days(calendar, "yr_wk_num")
+    days = stock_days(inventory).join(daily_units(sales).select(*DAY_KEY, "sold_qty"), DAY_KEY, "left")
+    low = F.coalesce(F.col("min_on_hand") < F.col("sold_qty"), F.lit(False))
+    per_week = days.join(weeks, "cal_dt").groupBy("yr_wk_num", "store_key").agg(
+        F.count(F.lit(1)).alias("stock_days"),
+        F.count(F.when(F.col("oos"), 1)).alias("oos_days"),
+        F.count(F.when(low, 1)).alias("low_stock_days"))
+    waste = (_keys_present(inventory, *DAY_KEY).distinct()
+             .groupBy("cal_dt", "store_key").agg(F.sum("waste_qty").alias("w"))
+             .join(weeks, "cal_dt").groupBy("yr_wk_num", "store_key")
+             .agg(F.sum("w").cast(MONEY).alias("waste_qty")))
+    out = join_null_safe(per_week, waste, ["yr_wk_num", "store_key"], "left")
+    return out.select("yr_wk_num", "store_key", "stock_days", "oos_days",
+                      ratio("oos_days", "stock_days").alias("oos_rate"), "low_stock_days", "waste_qty")
