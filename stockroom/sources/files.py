@@ -52,3 +52,11 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under ``path``."""
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it is missing)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
