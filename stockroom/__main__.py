@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--out", required=True, help="parquet output folder (overwritten)")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--checkpoint-dir", default=None,
+                        help="shared folder for intermediate tables, unless Spark's settings name one")
     args, extra = parser.parse_known_args(argv)
     func = getattr(jobs, args.job)
     params = inspect.signature(func).parameters
@@ -37,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
         if name not in params:
             parser.error(f"{args.job} takes no option --{flag.lstrip('-')}")
         kwargs[name] = int(value) if value.isdigit() else value
-    spark = build_session(f"stockroom-{args.job}", master=args.master)
+    spark = build_session(f"stockroom-{args.job}", master=args.master,
+                          checkpoint_dir=args.checkpoint_dir)
     func(spark, args.root, **kwargs).write.mode("overwrite").parquet(args.out)
 
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # coalesces or splits shuffle partitions from runtime sizes; dates and
@@ -22,35 +21,41 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "stockroom", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session configured for the library's jobs."""
+                  conf: dict[str, str] | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """Return a session configured for the library's jobs.
+
+    ``checkpoint_dir`` is the folder for checkpoints and intermediate tables; on
+    a cluster, storage that every executor can reach.  It may be left out where
+    Spark's own settings name one in ``spark.checkpoint.dir``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster the setting must name storage every executor can reach.
-    Only a local session without the setting gets a fresh local folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``, or else the one set on
+    the Spark context; an error says so when there is neither."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="stockroom-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("no checkpoint folder: pass checkpoint_dir to build_session, or set "
+                         "spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/stockroom/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a parquet table under the checkpoint root and read back:
+    computed once, with a short lineage that outlives lost executors."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
