@@ -8,7 +8,7 @@ of texts are kept to a few megabytes, so memory does not follow the batch size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,24 +55,27 @@ class Block:
     ends: np.ndarray
     first: np.ndarray
 
-    def hashes(self, fold_case: bool = True, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash for each word, of its first ``max_bytes`` bytes when given."""
-        if not len(self.starts):
-            return np.zeros(0, dtype=np.uint64)
-        values = (_LOWER[self.data] if fold_case else self.data).astype(np.uint64) + np.uint64(1)
-        longest = int((self.ends - self.starts).max())
-        place = np.arange(len(self.data)) - np.repeat(self.starts, np.diff(np.append(self.starts, len(self.data))))\
-            if self.starts[0] == 0 else None
-        if place is None:
-            place = np.zeros(len(self.data), dtype=np.int64)
-            place[self.starts[0]:] = np.arange(self.starts[0], len(self.data)) - np.repeat(
-                self.starts, np.diff(np.append(self.starts, len(self.data))))
+    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash for each word with A-Z as a-z, of its first ``max_bytes`` bytes when given."""
         inside = ~_IS_SPACE[self.data]
-        if max_bytes is not None:
-            inside &= place < max_bytes
-        values *= _powers(longest + 1)[np.minimum(place, longest)]
-        values[~inside] = 0
-        return mix(np.add.reduceat(values, self.starts))
+        return _hash_spans(_LOWER[self.data], self.starts, inside, max_bytes)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, inside: np.ndarray | None = None,
+                max_bytes: int | None = None) -> np.ndarray:
+    """Hashes of the spans that begin at ``starts`` and end at the next one; bytes
+    outside ``inside`` do not count."""
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64)
+    data = data[starts[0]:]
+    lengths = np.diff(np.append(starts, starts[0] + len(data)))
+    place = np.arange(len(data)) - np.repeat(starts - starts[0], lengths)
+    values = (data.astype(np.uint64) + np.uint64(1)) * _powers(int(lengths.max()))[place]
+    if inside is not None:
+        values[~inside[starts[0]:]] = 0
+    if max_bytes is not None:
+        values[place >= max_bytes] = 0
+    return mix(np.add.reduceat(values, starts - starts[0]))
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, Block]]:
@@ -123,3 +126,55 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
         part[short <= k] = 0
         out += part
     return mix(out + np.minimum(short, width).astype(np.uint64)), begin
+
+
+class SpanIds:
+    """Token ids of whole texts from those of their distinct words.
+
+    Texts are cut behind every word, so that each span is a word with the white
+    space before it; ``encode`` gets the spans not seen before and returns the ids
+    of each.  It suits vocabularies whose tokens never hold white space behind
+    another character.  At most ``MOST`` spans are remembered at a time.
+    """
+
+    MOST = 2_000_000
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+        self.encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, dtype=np.uint64)  # sorted hashes, and where their ids are
+        self.at, self.count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.pool = np.zeros(0, dtype=np.int32)
+
+    def _learn(self, data: np.ndarray, cuts: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> None:
+        if len(self.known) > self.MOST:
+            self._forget()
+        place = np.searchsorted(self.known, hashes)
+        new = np.ones(len(hashes), dtype=bool)
+        old = place < len(self.known)
+        new[old] = self.known[place[old]] != hashes[old]
+        raw = data.tobytes()
+        spans = [raw[a:b].decode() for a, b in zip(cuts[first[new]].tolist(), cuts[first[new] + 1].tolist())]
+        ids = list(self.encode(spans))
+        count = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        at = len(self.pool) + np.cumsum(count) - count
+        self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.int32, int(count.sum()))])
+        self.known = np.insert(self.known, place[new], hashes[new])
+        self.at, self.count = np.insert(self.at, place[new], at), np.insert(self.count, place[new], count)
+
+    def blocks(self, texts: pa.Array, block_bytes: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Yield (number of the first text, ids, offsets): text i of the block has
+        ``ids[offsets[i]:offsets[i + 1]]``."""
+        for number, block in blocks(texts, block_bytes):
+            cuts = np.sort(np.concatenate([block.offsets, block.ends]), kind="stable")
+            cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
+            hashes = _hash_spans(block.data, cuts[:-1])
+            distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+            self._learn(block.data, cuts, distinct, first)
+            slot = np.searchsorted(self.known, distinct)[which]
+            count = self.count[slot]
+            ends = np.concatenate([[0], np.cumsum(count)])
+            ids = self.pool[np.repeat(self.at[slot] - ends[:-1], count) + np.arange(ends[-1])]
+            yield number, ids, ends[np.searchsorted(cuts, block.offsets)]
