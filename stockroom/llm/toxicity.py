@@ -159,7 +159,7 @@ def score(df: DataFrame, labels: DataFrame, learn_from: Column, key: str = "doc_
         rate = usable.agg(F.avg("toxic")).first()[0] or 0.0
         return df.select(key, F.lit(float(rate)).alias("score"))
     trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=seed).fit(vectors.where(F.col("_draw") < 0.8 * share))
-    likely = lambda rows: trees.transform(rows).withColumn("likely", vector_to_array("probability")[1])
+    likely = lambda rows: trees.transform(rows).withColumn("likely", vector_to_array("probability")[1]).drop("prediction")
     steps = IsotonicRegression(featuresCol="likely").fit(
         likely(vectors.where(F.col("_draw") >= 0.8 * share)).select("label", "likely"))
     rows = with_features(df, lexicon, key, text).select("key", array_to_vector("features").alias("features"))
