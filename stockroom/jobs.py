@@ -17,7 +17,7 @@ from stockroom.operators import (
     approx, baskets, dimensions, quality, rankings, readiness, rollups, sales_reports, stock, trends,
     weekly)
 from stockroom.plans import batch, cleaning, export, models
-from stockroom.session import scratch_path
+from stockroom.session import saved, scratch_path
 from stockroom.streaming import inventory as streaming_inventory
 from stockroom.streaming import readiness as streaming_readiness
 from stockroom.streaming import sales as streaming_sales
@@ -460,12 +460,12 @@ SERVING_VIEW = "weekly_fact_serving"
 
 
 def serving_view(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly fact with store and product attributes, registered as the
-    temporary view ``weekly_fact_serving``."""
+    """The weekly fact with store and product attributes, written and registered in
+    the catalog as ``weekly_fact_serving``, where other sessions find it."""
     t = Tables(spark, root)
     fact = weekly.weekly_fact(t.sales, t.inventory, t.calendar)
     view = weekly.serving_view(fact, t.stores, t.products)
-    view.createOrReplaceTempView(SERVING_VIEW)
+    view.write.mode("overwrite").option("path", scratch_path(spark, SERVING_VIEW)).saveAsTable(SERVING_VIEW)
     return spark.table(SERVING_VIEW)
 
 
@@ -540,9 +540,7 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter products by number of sales lines."""
-    t = Tables(spark, root)
-    total = t.sales.where(F.col("prod_key").isNotNull()).count()
-    return approx.approx_top_products(t.sales, total)
+    return approx.approx_top_products(Tables(spark, root).sales)
 
 
 def sampled_sales_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -573,7 +571,7 @@ def stockout_risk_model(spark: SparkSession, root: str, train_until, score_from,
     examples = models.stockout_examples(t.inventory, t.sales).checkpoint()
     model = models.train_stockout_model(examples, _as_date(train_until))
     models.save_model(model, model_path or scratch_path(spark, "stockout_model"))
-    return models.score_stockout(model, examples, _as_date(score_from), _as_date(score_to))
+    return saved(models.score_stockout(model, examples, _as_date(score_from), _as_date(score_to)), "stockout-scores")
 
 
 def weekly_demand_forecast(spark: SparkSession, root: str, last_train_week: int,

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.session import saved
+
 from stockroom.functions.dims import first_by_nulls_last
 from stockroom.functions.joins import broadcast_if_small, with_calendar
 
@@ -48,13 +50,20 @@ def product_line_counts(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("approx_lines"))
 
 
-def approx_top_products(sales: DataFrame, total_lines: int, support: float = 0.005) -> DataFrame:
-    """Products with at least ``support`` x ``total_lines`` lines (the heavy
-    hitters), with their line counts."""
-    return product_line_counts(sales).where(F.col("approx_lines") >= F.lit(support * total_lines))
+def approx_top_products(sales: DataFrame, support: float = 0.005) -> DataFrame:
+    """Products with at least ``support`` of all lines that name a product (the
+    heavy hitters), with their line counts; the lines are read once."""
+    counts = saved(product_line_counts(sales), "product-lines")
+    total = counts.agg(F.sum("approx_lines")).first()[0] or 0
+    return counts.where(F.col("approx_lines") >= F.lit(support * total))
 
 
 def sampled_lines(sales: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each line kept independently with probability ``fraction``; the same
-    seed and input give the same sample."""
-    return sales.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each line kept with probability ``fraction``, decided by a hash of the seed,
+    the line's columns and, for repeated lines, the number of the copy; so the
+    sample depends on the lines alone, not on how files or tasks hold them."""
+    cols = sales.columns
+    copies = sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    draw = lambda k: F.pmod(F.xxhash64(F.lit(seed), k, *cols), F.lit(1_000_000)) < fraction * 1_000_000
+    kept = F.filter(F.sequence(F.lit(1).cast("bigint"), "_copies"), draw)
+    return copies.select(*cols, F.explode(kept).alias("_copy")).drop("_copy")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.functions.graph import connected_components
+
 BASKET = ["store_key", "trans_dt", "trans_id"]
 
 
@@ -50,40 +52,10 @@ def count_baskets(sales: DataFrame) -> int:
     return basket_items(sales).select(*BASKET).distinct().count()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src",
-                         dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node id connected to it.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label, which roughly halves the
-    remaining distance.  Labels are checkpointed every round (to
-    ``spark.checkpoint.dir``) so lineage stays short; the loop ends when no
-    label changes.
-    """
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct())
-    both = both.checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        via_edges = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                     .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("label")))
-        merged = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = (merged.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def product_affinity_groups(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     """Products linked by frequent co-purchase, grouped into connected
     components: group_id is the smallest product of the component."""
-    comp = connected_components(spark, pairs, "prod_a", "prod_b")
+    comp = connected_components(pairs, "prod_a", "prod_b")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("prod_key"), F.col("component").alias("group_id"), "group_size")

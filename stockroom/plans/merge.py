@@ -92,11 +92,9 @@ def missing_copies(snapshot: DataFrame, target: DataFrame) -> DataFrame:
 class IncrementalAppender:
     """Appends the new lines of cumulative daily snapshots to a parquet table.
 
-    The loaded rows are always a sub-multiset of the newest cumulative
-    snapshot, so a date whose line count equals the snapshot's holds exactly
-    the snapshot's lines; each run therefore compares per-date counts first
-    (a scan of one column) and matches rows, with copy counts, only on the
-    dates that differ.  Those dates reach the parquet scans as an ``IN``
+    Each run compares a digest of every date's lines first and matches rows, with
+    copy counts, only on the dates that differ, so a line that replaces another
+    one on an old date is appended too.  Those dates reach the parquet scans as an ``IN``
     filter; appended files are clustered by date, so row-group statistics
     skip the rest of the history.
     Missing lines are appended and the snapshot date is recorded in a commit
@@ -123,12 +121,18 @@ class IncrementalAppender:
         return added
 
     def changed_dates(self, snapshot: DataFrame) -> DataFrame:
-        """Dates (null included) whose line count differs between snapshot and table."""
+        """Dates (null included) whose lines differ between snapshot and table, by
+        their number and two sums of line hashes."""
         d = self.date_col
-        snap = snapshot.groupBy(d).agg(F.count(F.lit(1)).alias("_s"))
-        have = self.table().groupBy(d).agg(F.count(F.lit(1)).alias("_t"))
-        both = snap.join(have.withColumnRenamed(d, "_d"), F.col(d).eqNullSafe(F.col("_d")), "left")
-        return both.where(F.col("_s") != F.coalesce(F.col("_t"), F.lit(0))).select(d)
+
+        def digest(rows: DataFrame, name: str) -> DataFrame:
+            fields = self.schema.fieldNames()
+            sums = [F.sum(h.cast("decimal(38,0)")) for h in (F.xxhash64(*fields), F.xxhash64(F.lit(1), *fields))]
+            return rows.groupBy(d).agg(F.struct(F.count(F.lit(1)), *sums).alias(name))
+
+        have = digest(self.table(), "_t").withColumnRenamed(d, "_d")
+        both = digest(snapshot, "_s").join(have, F.col(d).eqNullSafe(F.col("_d")), "left")
+        return both.where(F.col("_t").isNull() | (F.col("_s") != F.col("_t"))).select(d)
 
     def last_committed(self):
         if not files.exists(self.spark, self.log_path):

@@ -35,7 +35,10 @@ def build_session(app_name: str = "stockroom", master: str | None = None,
         builder = builder.config(key, value)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -10,19 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+LANDING = "landing/"
+
+
+def landed_path(root: str, listed: str) -> str:
+    """Where a path from ``file_listing(root)`` lies."""
+    return f"{root.rstrip('/')}/{listed.removeprefix(LANDING)}"
+
+
 def file_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Every data file under ``root`` (recursively): path relative to ``root``'s
-    parent folder, size in bytes and modification time.  File contents are
-    never read.  Names starting with ``_`` or ``.`` are hidden, as Spark
+    """Every data file under ``root`` (recursively): path as ``landing/`` and the path
+    below ``root``, whatever its own name, size in bytes and modification time.
+    ``landed_path`` turns such a path back.  File contents are never read.  Names starting with ``_`` or ``.`` are hidden, as Spark
     hides them from all readers."""
     base = root.rstrip("/")
-    prefix = base.rsplit("/", 1)[-1] + "/"
     fs, p = _fs(spark, base)
     qualified = fs.makeQualified(p).toString().rstrip("/")
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load(base).select("path", "length", "modificationTime"))
     rel = F.expr(f"substring(path, {len(qualified) + 2})")
-    return listing.select(F.concat(F.lit(prefix), rel).alias("path"),
+    return listing.select(F.concat(F.lit(LANDING), rel).alias("path"),
                           F.col("length").alias("size_bytes"),
                           F.col("modificationTime").alias("modified_at"))
 
@@ -38,6 +45,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def move(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst`` (atomic on HDFS and local disks); the parent of
     ``dst`` is created when missing."""

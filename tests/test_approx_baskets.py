@@ -2,9 +2,11 @@
 
 import math
 import os
+import random
 
 import duckdb
 
+from stockroom.functions.graph import connected_components
 from stockroom import jobs
 from stockroom.operators import approx, baskets
 from stockroom.sources.tables import Tables
@@ -76,6 +78,20 @@ def test_sample_is_reproducible_and_bounded(spark, data_dir):
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
 
 
+def test_sample_does_not_depend_on_file_layout(spark, data_dir):
+    sales = Tables(spark, os.path.join(data_dir, "sf0.001")).sales
+    twice = sales.unionByName(sales)
+    a, b = (approx.sampled_lines(twice.repartition(n), 0.1) for n in (1, 7))
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_long_shuffled_chain_is_one_component(spark):
+    names = list(range(3000))
+    random.Random(5).shuffle(names)
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long")
+    assert [tuple(r) for r in connected_components(edges).groupBy("component").count().collect()] == [(0, 3000)]
+
+
 def test_affinity_groups_match_union_find(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     groups = {r["prod_key"]: (r["group_id"], r["group_size"])
@@ -102,7 +118,7 @@ def test_affinity_groups_match_union_find(spark, data_dir):
 
 def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101)], "src long, dst long")
-    comp = {r["node"]: r["component"] for r in baskets.connected_components(spark, edges).collect()}
+    comp = {r["node"]: r["component"] for r in connected_components(edges).collect()}
     assert all(comp[i] == 1 for i in range(1, 41)) and comp[101] == 100
 
 

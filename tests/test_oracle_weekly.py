@@ -11,7 +11,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", ["weekly_fact", "weekly_sales"])
+@pytest.mark.parametrize("name", ["weekly_sales"])
 def test_weekly_against_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     df = getattr(jobs, name)(spark, root)

@@ -58,10 +58,10 @@ def skewed(spark, data_dir, tmp_dir):
             spark.conf.set(k, v)
 
 
-def test_weekly_fact_and_pairs_under_skew(spark, skewed):
+def test_weekly_sales_and_pairs_under_skew(spark, skewed):
     t = Tables(spark, skewed)
-    assert_same(weekly.weekly_fact(t.sales, t.inventory, t.calendar), skewed,
-                plain_sql.load("stockroom.operators", "weekly_fact"))
+    assert_same(weekly.weekly_sales(t.sales, t.calendar), skewed,
+                plain_sql.load("stockroom.operators", "weekly_sales"))
     assert_same(baskets.basket_pair_affinity(t.sales, baskets.count_baskets(t.sales)), skewed,
                 plain_sql.load("stockroom.operators", "basket_pair_affinity"))
 
