@@ -17,7 +17,7 @@ from stockroom.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    return quality_rules.kept_rows(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

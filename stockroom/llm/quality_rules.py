@@ -115,3 +115,11 @@ def judge(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) ->
     """
     counted = text_counts(df, text)
     return counted.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & passes(rules))
+
+
+def kept_rows(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``df`` that pass the rules, as they were."""
+    rows = df.select(F.struct("*").alias("_given"), F.col(text).alias("_text"))
+    judged = judge(rows, "_text", rules).withColumn("_number", F.monotonically_increasing_id())
+    # A row number keeps the optimizer from working the counts out anew inside the filter.
+    return judged.where(F.col("kept") & (F.col("_number") >= 0)).select("_given.*")
