@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from operator import add
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.text_arrays import SpanIds
 
 SPACE = "▁"  # stands for a blank inside pieces
-CACHED_PARTS = 500_000
+CACHED_PARTS = 200_000
 ROWS_AT_ONCE = 1000
 
 
@@ -109,10 +110,16 @@ class PieceCodec:
         return self.library.decode(ids)
 
 
+@lru_cache(maxsize=1)
+def shared_codec(model_file: str) -> PieceCodec:
+    """One codec for each Python worker, so that later tasks know the words of earlier ones."""
+    return PieceCodec(model_file)
+
+
 def encode_pieces(df: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids) for every row of ``df``; null and empty texts have no ids."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file)
+        codec = shared_codec(model_file)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
@@ -128,7 +135,7 @@ def round_trip_digests(df: DataFrame, model_file: str, key: str = "doc_id", text
     ids_sha256 digests the decimal ids joined by commas, decoded_sha256 the decoded text.
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file)
+        codec = shared_codec(model_file)
         sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
         for batch in batches:
             sizes, encoded, decoded = [], [], []

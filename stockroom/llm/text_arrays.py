@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -160,11 +161,11 @@ class SpanIds:
         ids = list(self.encode(spans))
         count = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         at = len(self.pool) + np.cumsum(count) - count
-        self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.int32, int(count.sum()))])
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(ids), np.int32, int(count.sum()))])
         self.known = np.insert(self.known, place[new], hashes[new])
         self.at, self.count = np.insert(self.at, place[new], at), np.insert(self.count, place[new], count)
 
-    def blocks(self, texts: pa.Array, block_bytes: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def blocks(self, texts: pa.Array, block_bytes: int = 2 * BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (number of the first text, ids, offsets): text i of the block has
         ``ids[offsets[i]:offsets[i + 1]]``."""
         for number, block in blocks(texts, block_bytes):

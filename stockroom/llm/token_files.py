@@ -11,6 +11,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql.window import Window
 from stockroom.llm.text_arrays import SpanIds
 
 
-CACHED_PARTS = 500_000
+CACHED_PARTS = 200_000
 WHITE_SPACE = " \t\n\x0b\f\r"
 # Version 2 pages hold integers as deltas; row groups of 8 MB are small enough to skip.
 FORMAT = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "parquet.block.size": str(8 << 20),
@@ -49,6 +50,9 @@ class WordCodec:
             self.parts = {"": ()}
         known, split = self.parts, []
         for word in map(str.strip, words, repeat(WHITE_SPACE)):
+            if word.isascii() and word.isalpha():
+                split.append((word.lower(), ""))
+                continue
             core = self.TAIL.sub("", word) if "<|" not in word else word
             split.append((core.lower() if core.isascii() and "<|" not in core else core, word[len(core):]))
         new = list({part for parts in split for part in parts if part not in known})
@@ -68,6 +72,12 @@ class WordCodec:
             yield ids, offsets
 
 
+@lru_cache(maxsize=1)
+def shared_codec(file: str) -> WordCodec:
+    """One codec for each Python worker, so that later tasks know the words of earlier ones."""
+    return WordCodec(file)
+
+
 def write_tokens(df: DataFrame, tokenizer_file: str, path: str, end_id: int = 1, key: str = "doc_id",
                  text: str = "text") -> None:
     """Write (key, n_tokens, ids, part) for every row of ``df`` in ascending order of keys.
@@ -78,7 +88,7 @@ def write_tokens(df: DataFrame, tokenizer_file: str, path: str, end_id: int = 1,
     schema = f"{key} long, n_tokens long, ids array<int>"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = WordCodec(tokenizer_file)
+        codec = shared_codec(tokenizer_file)
         for batch in batches:
             at = 0
             for ids, offsets in codec.encode(batch[1]):
