@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockroom import schemas
 from stockroom.operators import (
-    approx, baskets, dimensions, quality, rankings, readiness, rollups, sales_reports, stock, trends,
+    approx, baskets, dimensions, late_rows, quality, rankings, readiness, rollups, sales_reports, stock, trends,
     weekly)
 from stockroom.plans import batch, cleaning, export, models
 from stockroom.session import saved, scratch_path
@@ -603,3 +603,16 @@ def store_week_stock_health(spark: SparkSession, root: str) -> DataFrame:
     """Weekly stock health per store: stock-outs, low-stock days and waste."""
     t = Tables(spark, root)
     return stock.store_week_stock_health(t.inventory, t.sales, t.calendar)
+
+
+def weekly_fact_late_lines(spark: SparkSession, root: str, dates: list[dt.date]) -> DataFrame:
+    """Weeks whose fact changed on each of ``dates``, with the late rows that arrived."""
+    t = Tables(spark, root)
+    return late_rows.weekly_fact_late_lines(t.sales, t.inventory, t.table("late_sales"), t.table("late_inventory"),
+                                            t.calendar, dates)
+
+
+def replenishment_orders(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Order quantities from stock, open orders and recent demand at ``as_of`` (today by default)."""
+    t = Tables(spark, root)
+    return stock.replenishment_orders(t.sales, t.inventory, _as_date(as_of))

@@ -9,6 +9,8 @@ one row per key and day on each side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -350,3 +352,29 @@ def store_week_stock_health(inventory: DataFrame, sales: DataFrame, calendar: Da
     out = join_null_safe(per_week, waste, ["yr_wk_num", "store_key"], "left")
     return out.select("yr_wk_num", "store_key", "stock_days", "oos_days",
                       ratio("oos_days", "stock_days").alias("oos_rate"), "low_stock_days", "waste_qty")
+
+
+def replenishment_orders(sales: DataFrame, inventory: DataFrame, as_of: dt.date,
+                         window_days: int = 28, cover_days: int = 14) -> DataFrame:
+    """Units to order for each store and product that sold in the last ``window_days``.
+
+    An order fills stock and open orders up to ``cover_days`` of recent daily demand,
+    rounded up to whole units.  Stock is that of the latest recorded day; of several
+    rows on it the greatest on-hand, then the greatest on-order counts.
+    """
+    first = as_of - dt.timedelta(days=window_days - 1)
+    demand = (_keys_present(sales, *PAIR).where(F.col("trans_dt").between(F.lit(first), F.lit(as_of)))
+              .groupBy(*PAIR).agg(F.sum("sales_qty").alias("demand")).where("demand > 0"))
+    known = _keys_present(inventory, *PAIR, "inventory_on_hand_qty").where(F.col("cal_dt") <= F.lit(as_of))
+    latest = known.groupBy(*PAIR).agg(F.max(F.struct(
+        F.col("cal_dt").alias("stock_dt"), F.col("inventory_on_hand_qty").alias("on_hand"),
+        F.col("inventory_on_order_qty").alias("on_order"))).alias("_s")).select(*PAIR, "_s.*")
+    rows = demand.join(latest, PAIR).withColumn("on_order", F.coalesce("on_order", F.lit(0)).cast(MONEY))
+    # In hundredths of a unit times the window's days all terms are whole numbers.
+    short = F.greatest(F.lit(0), 100 * (cover_days * F.col("demand") - window_days * (F.col("on_hand") + F.col("on_order"))))
+    whole = short.cast("decimal(38,0)")
+    daily = F.col("demand").cast("double") / window_days
+    return rows.withColumn("_short", whole).select(
+        *PAIR, "stock_dt", F.col("on_hand").cast(MONEY).alias("on_hand"), "on_order", daily.alias("daily_demand"),
+        (F.col("on_hand").cast("double") / daily).alias("days_left"),
+        F.expr(f"(_short + {100 * window_days - 1}) div {100 * window_days}").alias("order_qty"))
