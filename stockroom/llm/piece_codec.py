@@ -48,7 +48,9 @@ class PieceCodec:
         self.cuts = re.compile(rf"(?<=\n)|(?=\n){behind_letters}")
         self.newline = lib.encode("\n")
         self.parts: dict[str, tuple[int, ...]] = {}
-        self.spans = SpanIds(self._encode_new)
+        # White space that some piece has behind another character, as in ".\r".
+        inner = {b for piece in self.ids for a, b in zip(piece, piece[1:]) if b in "\t\v\f\r" and not a.isspace()}
+        self.spans = SpanIds(self._encode_new, "".join(inner))
 
     def merge(self, part: str) -> list[int]:
         """The ids of one part, by the agenda of adjacent symbol pairs."""

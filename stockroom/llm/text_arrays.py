@@ -79,7 +79,7 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, inside: np.ndarray | None
     return mix(np.add.reduceat(values, starts - starts[0]))
 
 
-def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, Block]]:
+def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, is_space: np.ndarray = _IS_SPACE) -> Iterator[tuple[int, Block]]:
     """Yield (number of the first text, Block) over a string array; null texts are empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -88,12 +88,12 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + block_bytes, side="right")) - 1)
-        yield at, _block(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+        yield at, _block(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], is_space)
         at = to
 
 
-def _block(data: np.ndarray, offsets: np.ndarray) -> Block:
-    inside = ~_IS_SPACE[data]
+def _block(data: np.ndarray, offsets: np.ndarray, is_space: np.ndarray) -> Block:
+    inside = ~is_space[data]
     begins, stops = inside.copy(), inside.copy()
     # A word begins after white space or where a text begins, and stops likewise.
     begins[1:] &= ~inside[:-1]
@@ -135,13 +135,16 @@ class SpanIds:
     Texts are cut behind every word, so that each span is a word with the white
     space before it; ``encode`` gets the spans not seen before and returns the ids
     of each.  It suits vocabularies whose tokens never hold white space behind
-    another character.  At most ``MOST`` spans are remembered at a time.
+    another character; white space that they do hold there is named in ``inner``
+    and counts as part of a word.  At most ``MOST`` spans are remembered at a time.
     """
 
     MOST = 2_000_000
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], inner: str = ""):
         self.encode = encode
+        self.is_space = _IS_SPACE.copy()
+        self.is_space[list(inner.encode())] = False
         self._forget()
 
     def _forget(self) -> None:
@@ -168,7 +171,7 @@ class SpanIds:
     def blocks(self, texts: pa.Array, block_bytes: int = 2 * BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (number of the first text, ids, offsets): text i of the block has
         ``ids[offsets[i]:offsets[i + 1]]``."""
-        for number, block in blocks(texts, block_bytes):
+        for number, block in blocks(texts, block_bytes, self.is_space):
             cuts = np.sort(np.concatenate([block.offsets, block.ends]), kind="stable")
             cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
             hashes = _hash_spans(block.data, cuts[:-1])

@@ -71,7 +71,7 @@ def test_near_copies_match_brute_force(docs):
 def test_pieces_equal_the_library_and_decode():
     codec = piece_codec.PieceCodec(jobs.tokenizer("piece_bpe_32k.model"))
     import pyarrow as pa
-    texts = [t or "" for t in TEXTS]
+    texts = [t or "" for t in TEXTS] + ["One.\r\nTwo;\r three\r", "\r", ".\t.\v.\f. \r\r"]
     ids = [x.tolist() for x in codec.encode(pa.array(texts))]
     assert ids == codec.library.encode(texts)
 
