@@ -42,8 +42,10 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     so a thread of n messages takes about log2(n) joins.  Paths are ranked by the
     mean score of their messages (null: 0), then length, then leaf.  A message
     whose parent is missing starts a tree's path; messages on a cycle are on none.
+    Messages without a tree id form one tree.
     Returns tree, path (from 1), depth (from 1), role and text.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # joins match null inside a struct
     edges = messages.select("tree", "node", F.coalesce("score", F.lit(0.0)).alias("total"), "parent")
     known = edges.select("tree", F.col("node").alias("parent")).distinct()
     up = saved(edges.join(known.withColumn("_there", F.lit(True)), ["tree", "parent"], "left").select(
@@ -66,7 +68,7 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
         above = on_path.join(step, TREE).where("above is not null").select("tree", F.col("above").alias("node"), "path")
         on_path = saved(on_path.unionByName(above), "reply-paths")
     return (on_path.join(up.select(*TREE, "depth"), TREE).join(messages.select(*TREE, "role", "text"), TREE)
-            .select("tree", "path", "depth", "role", "text"))
+            .select("tree.tree", "path", "depth", "role", "text"))
 
 
 def format_paths(paths: DataFrame, trained_role: str = "assistant") -> DataFrame:

@@ -17,6 +17,8 @@ from stockroom.session import saved
 
 BLOCK_ROWS = 1024
 FIT_ROWS = 50_000
+# The centres and their distances travel to every task: at 4,000 cells these take 130 MB.
+MOST_CELLS = 4_000
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -102,10 +104,11 @@ def near_groups(df: DataFrame, least: float = 0.95, key: str = "vec_id", vector:
     if not count:
         return df.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).cast("long").alias("component_id"),
                          F.lit(True).alias("kept"))
-    cells = max(1, math.isqrt(count) // 2)
+    cells = min(MOST_CELLS, max(1, math.isqrt(count) // 2))
     centres = fit_cells(distinct, cells) if cells > 1 else np.ones((1, len(distinct.first()["embedding"])))
+    kind = distinct.schema["embedding"].dataType.simpleString()
     dealt = saved(distinct.mapInPandas(
-        _deal(centres, least), "cell int, home boolean, vec long, copies long, embedding array<float>"), "cells")
+        _deal(centres, least), f"cell int, home boolean, vec long, copies long, embedding {kind}"), "cells")
     sizes = dealt.groupBy("cell").agg((F.count_if("home") / BLOCK_ROWS).cast("int").alias("_last_row"),
                                       (F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_last_column"))
     blocks = dealt.join(F.broadcast(sizes), "cell")

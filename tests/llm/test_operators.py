@@ -2,7 +2,9 @@
 
 import math
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +120,65 @@ def test_vector_groups_with_odd_vectors(spark):
     assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (0, 7)}
 
 
+def test_vector_groups_match_brute_force_in_double_precision(spark):
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(30, 8))
+    vectors = (centres[draw.integers(0, 30, 400)] + 0.12 * draw.normal(size=(400, 8))) * draw.uniform(0.1, 9, (400, 1))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    label = np.arange(400)
+    while (low := np.where(linked, label, 400).min(axis=1)).tolist() != label.tolist():
+        label = low
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                               "vec_id long, embedding array<double>, copies int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in vector_groups.near_groups(df).collect()}
+    assert got == {i: (linked[i].sum() - 1, label[i], label[i] == i) for i in range(400)}
+    assert vector_groups.near_groups(df.limit(0)).count() == 0
+
+
+def test_near_copies_match_brute_force_on_edited_texts(spark):
+    draw = random.Random(5)
+    texts = []
+    for _ in range(40):
+        words = [f"w{draw.randrange(60)}" for _ in range(draw.choice([3, 6, 12, 40, 300]))]
+        for _ in range(draw.randrange(1, 8)):
+            texts.append(" ".join(words))
+            words = list(words)
+            words[draw.randrange(len(words))] = f"X{draw.randrange(9)}"
+    def shingles(text):
+        words = text.lower().split()
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+    sets = [shingles(t) for t in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, prefix string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.near_copies(df).collect()}
+    assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
+
+
+def test_odd_rows_of_pages_chats_and_toxicity(spark, docs):
+    deep = "<div>" * 3000 + "deep" + "</p></div><b>&#65;&nbsp;B<script>no</script>"
+    pages = spark.createDataFrame([(1, "u", deep, 1), (1, "u", deep, 1), (2, None, None, 1), (3, "http://x", "<", 1)],
+                                  "page_id long, url string, html string, template int")
+    got = sorted((r["page_id"], r["text"]) for r in html_text.main_text(pages).collect())
+    assert got == [(1, "deep\n\nA B"), (1, "deep\n\nA B"), (2, ""), (3, "<")]
+    assert html_text.main_text(pages.limit(0)).count() == 0
+
+    rows = [(1, 5, "user", None, 0), (1, 5, "user", None, 0), (1, None, None, "x", 0), (None, 1, "assistant", "lost", 0)]
+    chats = jobs.chat_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, depth int"))
+    assert {r["conv_id"]: r["n_turns"] for r in chats.collect()} == {1: 3, None: 1}
+    assert jobs.chat_turns(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+    labels = spark.createDataFrame([(i, i % 2, 1) for i in range(9)] + [(1, None, 1), (None, 1, 1)],
+                                   "doc_id long, toxic int, text int")
+    scores = toxicity.score(docs, labels, F.lit(True)).collect()
+    assert len(scores) == len(TEXTS) and all(0 <= r["score"] <= 1 for r in scores)
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     rows = jobs.toxicity_scores(spark, root).where("held_out").join(
