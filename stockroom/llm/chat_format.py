@@ -51,23 +51,27 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     up = saved(edges.join(known.withColumn("_there", F.lit(True)), ["tree", "parent"], "left").select(
         *TREE, F.when(F.col("_there"), F.col("parent")).alias("above"), "total", F.lit(1).cast("long").alias("depth")),
         "reply-steps")
-    steps, longest = [up], messages.count()
-    while 2 ** (len(steps) - 1) <= longest and not up.where("above is not null").isEmpty():
-        next_up = up.select("tree", F.col("node").alias("above"), F.col("above").alias("_above"),
-                            F.col("total").alias("_total"), F.col("depth").alias("_depth"))
-        up = saved(up.join(next_up, ["tree", "above"], "left").select(
-            *TREE, F.col("_above").alias("above"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")), "reply-steps")
-        steps.append(up)
+    # Messages that have reached their root leave the joins, so few long threads cost little.
+    steps, longest = [], messages.count()
+    finished, open_ = up.where("above is null"), up.where("above is not null")
+    while 2 ** len(steps) <= longest and not open_.isEmpty():
+        steps.append(open_)
+        reached = finished.unionByName(open_).select(
+            "tree", F.col("node").alias("above"), F.col("above").alias("_above"), F.col("total").alias("_total"),
+            F.col("depth").alias("_depth"))
+        up = saved(open_.join(reached, ["tree", "above"]).select(
+            *TREE, F.col("_above").alias("above"), (F.col("total") + F.col("_total")).alias("total"),
+            (F.col("depth") + F.col("_depth")).alias("depth")), "reply-steps")
+        finished, open_ = finished.unionByName(up.where("above is null")), up.where("above is not null")
     answered = edges.select("tree", F.col("parent").alias("node")).where("node is not null").distinct()
-    leaves = up.where("above is null").join(answered, TREE, "left_anti")
+    leaves = finished.join(answered, TREE, "left_anti")
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), F.desc("depth"), "node")
     chosen = leaves.withColumn("path", F.row_number().over(best)).where(F.col("path") <= keep)
     on_path = chosen.select("tree", "node", "path")
-    for step in steps[:-1]:  # every distance to the leaf is one sum of powers of two
-        above = on_path.join(step, TREE).where("above is not null").select("tree", F.col("above").alias("node"), "path")
+    for step in reversed(steps):  # every distance to the leaf is one sum of powers of two
+        above = on_path.join(step, TREE).select("tree", F.col("above").alias("node"), "path")
         on_path = saved(on_path.unionByName(above), "reply-paths")
-    return (on_path.join(up.select(*TREE, "depth"), TREE).join(messages.select(*TREE, "role", "text"), TREE)
+    return (on_path.join(finished.select(*TREE, "depth"), TREE).join(messages.select(*TREE, "role", "text"), TREE)
             .select("tree.tree", "path", "depth", "role", "text"))
 
 

@@ -112,6 +112,16 @@ def test_best_branch_is_formatted_and_read_back(spark):
     assert got[1]["trained"] == tricky and [tuple(t) for t in got[2]["turns"]] == [("", "")]
 
 
+def test_long_branches_and_messages_on_a_cycle(spark):
+    rows = [(1, n, n - 1 if n > 1 else None, 0.0, "user", str(n)) for n in range(1, 38)] + [
+        (1, 90, 30, 5.0, "user", "side"), (2, 1, 2, 0.0, "user", "a"), (2, 2, 1, 0.0, "user", "b"), (2, 3, 2, 0.0, "user", "c")]
+    paths = chat_format.best_paths(spark.createDataFrame(
+        rows, "tree long, node long, parent long, score double, role string, text string"), keep=2).collect()
+    found = {k: [r["text"] for r in sorted(paths, key=lambda r: r["depth"]) if (r["tree"], r["path"]) == k] for k in (
+        (1, 1), (1, 2), (2, 1))}
+    assert found == {(1, 1): [*map(str, range(1, 31)), "side"], (1, 2): [*map(str, range(1, 38))], (2, 1): []}
+
+
 def test_vector_groups_with_odd_vectors(spark):
     a, near, far = [1.0, 0.0], [0.99, 0.1], [0.0, 1.0]
     vectors = [a, a, near, far, None, [0.0, 0.0], [math.nan, 1.0], [None, 1.0]]
