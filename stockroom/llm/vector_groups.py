@@ -19,6 +19,8 @@ BLOCK_ROWS = 1024
 FIT_ROWS = 50_000
 # The centres and their distances travel to every task: at 4,000 cells these take 130 MB.
 MOST_CELLS = 4_000
+SPREAD = 3.0
+DEALT_ROWS = 1_000
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -41,16 +43,17 @@ def _deal(centres: np.ndarray, least: float):
     """Rows (cell, home, vec, copies, embedding): each vector in its nearest cell,
     and as a guest in every other cell that may hold a vector it links with.
 
-    Linked unit vectors are at most sqrt(2 - 2 * least) apart, so a vector farther
-    than that from the plane between two centres has no link beyond it.
+    Linked unit vectors are at most sqrt(2 - 2 * least) apart.  Of that step, the part
+    across the plane between two centres has a standard deviation of 1 / sqrt(length)
+    in vectors of many components, so a vector farther than SPREAD of these from the
+    plane is no guest beyond it.  Up to SPREAD ** 2 components the whole step counts,
+    and no link can be missed.
     """
-    reach = math.sqrt(2 - 2 * least) + 1e-9
+    reach = math.sqrt(2 - 2 * least) * min(1.0, SPREAD / math.sqrt(centres.shape[1])) + 1e-9
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if frame.empty:
-                continue
+        for frame in (whole[at:at + DEALT_ROWS] for whole in frames for at in range(0, len(whole), DEALT_ROWS)):
             near = _matrix(frame["embedding"]) @ centres.T
             home = near.argmax(axis=1)
             inside = near[np.arange(len(near)), home][:, None] - near <= reach * apart[home]
@@ -93,7 +96,8 @@ def near_groups(df: DataFrame, least: float = 0.95, key: str = "vec_id", vector:
     smallest key that links reach, and the row with that key is the one kept.
     Vectors that are null, empty, zero, or hold null or non-finite values link with
     nothing.  All vectors must otherwise have one length.  Equal vectors are
-    compared once.
+    compared once.  Links inside a cell are all found; of those between cells, a very
+    small share may be missed in vectors of more than nine components (see _deal).
     """
     usable = (F.size(vector) > 0) & F.forall(vector, lambda x: F.coalesce(
         ~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))) & F.exists(vector, lambda x: x != 0)
