@@ -146,6 +146,16 @@ def test_vector_groups_match_brute_force_in_double_precision(spark):
     assert vector_groups.near_groups(df.limit(0)).count() == 0
 
 
+def test_vectors_of_few_directions_keep_links_between_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_groups, "BLOCK_ROWS", 60)
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(900, 4)) @ np.linalg.qr(draw.normal(size=(256, 4)))[0].T
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert {r["vec_id"]: r["n_links"] for r in vector_groups.near_groups(df).collect()} == dict(enumerate(links))
+
+
 def test_near_copies_match_brute_force_on_edited_texts(spark):
     draw = random.Random(5)
     texts = []
