@@ -41,6 +41,18 @@ def test_cut_finds_the_smallest_largest_shard():
     assert sharding.cut([], 3) == []
 
 
+def test_large_unit_leaves_other_shards_even():
+    for share in (0.14, 0.2, 1 / 3, 0.6):
+        for place in (0, 317, 500, 1000):
+            sizes = [100] * 1000
+            sizes.insert(place, round(100_000 * share / (1 - share)))
+            shard_of = sharding.cut(sizes, 8)
+            loads = [sum(s for s, k in zip(sizes, shard_of) if k == shard) for shard in range(8)]
+            others = sorted(loads)[:-1]
+            assert others[0] > 0.95 * others[-1] and max(loads) == max(sizes), (share, place, loads)
+    assert sharding.cut([9, 1, 1], 3) == [0, 1, 2]
+
+
 def test_shards_are_gapless_and_keep_equal_texts_together(docs):
     rows = sharding.shard_by_bytes(docs, 3).collect()
     assert len(rows) == len(TEXTS) and rows[0]["size"] >= 1
