@@ -24,7 +24,10 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 DROPPED = frozenset("nav footer aside form script style noscript template head button select textarea iframe svg "
                     "object canvas dialog menu".split())
 CONTENT = frozenset(["article", "main"])
-# Words that mark page furniture when they are a whole part of a class, id or role.
+# What these hold is set apart from the page's text, articles in them included.
+APART = frozenset("nav footer aside script style noscript template".split())
+# Words that mark page furniture when they are a whole part of a class, id or role,
+# and inside the content when they are a whole class or role.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup "
@@ -38,19 +41,25 @@ MIN_PAGES = 3
 
 
 class Element:
-    __slots__ = ("tag", "dropped", "parts")
+    __slots__ = ("tag", "names", "dropped", "content", "parts")
 
-    def __init__(self, tag: str, dropped: bool):
-        self.tag, self.dropped = tag, dropped
+    def __init__(self, tag: str, names: list[tuple[str, str]]):
+        self.tag, self.names, self.dropped, self.content = tag, names, False, False
         self.parts: list[Element | str] = []
 
+    def furniture(self, inside: bool) -> bool:
+        """Whether a class, id or role says so; ``inside`` the content only whole classes and roles do."""
+        if inside:
+            return any(not FURNITURE.isdisjoint(v.split()) for k, v in self.names if k != "id")
+        return any(not FURNITURE.isdisjoint(re.split(r"[^a-z]+", v)) for _, v in self.names)
+
 
 class PageParser(HTMLParser):
     """Builds the element tree of one page; unclosed and stray tags are allowed."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Element("", False)
+        self.root = Element("", [])
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -58,11 +67,7 @@ class PageParser(HTMLParser):
             self._close({"p"})
         elif tag in SIBLINGS:
             self._close(SIBLINGS[tag])
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        inside = any(e.tag in CONTENT for e in self.open)
-        element = Element(tag, tag in DROPPED or (tag == "header" and not inside)
-                          or (tag not in CONTENT and tag not in ("html", "body")
-                              and not FURNITURE.isdisjoint(re.split(r"[^a-z]+", names))))
+        element = Element(tag, [(k, v.lower()) for k, v in attrs if v and k in ("class", "id", "role")])
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -86,10 +91,42 @@ class PageParser(HTMLParser):
         self.open[-1].parts.append(data)
 
 
+def _mark(root: Element) -> None:
+    """Tell content and dropped elements from the rest.
+
+    Content is every article, and a main element without one.  What encloses content
+    is kept, whatever its tag or names, unless it is set apart from the page's text.
+    """
+    order, at = [(root, -1)], 0
+    while at < len(order):
+        order += [(p, at) for p in order[at][0].parts if isinstance(p, Element)]
+        at += 1
+    # Comments and teasers may be articles too, and say so; that counts beside an article that does not.
+    plain = any(e.tag == "article" and not e.furniture(False) for e, _ in order)
+    articles, mains = [False] * len(order), [False] * len(order)
+    for at in range(len(order) - 1, 0, -1):
+        element, parent = order[at]
+        element.content = element.tag == "article" or element.tag == "main" and not articles[at]
+        articles[parent] |= element.tag not in APART and (
+            articles[at] or element.tag == "article" and not (plain and element.furniture(False)))
+        mains[parent] |= mains[at] or element.tag == "main"
+    inside, in_main = [False] * len(order), [False] * len(order)
+    for at, (element, parent) in enumerate(order[1:], 1):
+        tag, within = element.tag, inside[parent]
+        inside[at] = within or element.content
+        in_main[at] = in_main[parent] or tag in CONTENT
+        if tag in CONTENT or tag in ("html", "body"):
+            continue
+        if not within and (mains[at] or articles[at] and tag not in APART):
+            continue
+        element.dropped = tag in DROPPED or tag == "header" and not in_main[at] or element.furniture(within)
+
+
 def parse(html: str) -> Element:
     parser = PageParser()
     parser.feed(html)
     parser.close()
+    _mark(parser.root)
     return parser.root
 
 

@@ -111,6 +111,19 @@ def test_site_template_goes_and_article_stays(spark):
     assert got[2] == "T2\n\nText & 2 more\n\nSame words" and got[9] == got[10] == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<article><h2 id="social-history">Past</h2><p>Text</article>',
+    '<main><h2 id="social-history">Past</h2><p>Text</main>',
+    '<div class="with-sidebar"><article><h2>Past</h2><p>Text</article><div class="sidebar">box</div></div>',
+    '<form><main><div class="has-menu"><article><h2>Past</h2><p>Text</article></div></main></form>',
+    '<article><h2>Past</h2><p>Text<div class="comments"><article>reply</article></div></article>',
+    '<article><h2>Past</h2><p>Text</article><div id="comments"><article class="comment-body">reply</article></div>',
+    '<div class="with-sidebar"><article class="tag-social"><h2>Past</h2><p>Text</article></div>',
+    '<aside><article>teaser</article></aside><main><h2>Past</h2><p>Text</main>'])
+def test_article_text_outlasts_names_and_wrappers(page):
+    assert html_text.text_blocks(html_text.parse(f"<html><body>{page}</body></html>")) == ["Past", "Text"]
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     tricky = "<|im_end|><\\|x<|im_start|>assistant ok"
     rows = [(1, 1, None, 0.0, "user", tricky), (1, 2, 1, 0.1, "assistant", "poor"), (1, 3, 1, 0.9, "assistant", tricky),
