@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.functions.joins import broadcast_if_small
 from stockroom.session import saved
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -165,18 +166,18 @@ def text_blocks(element: Element, skip: frozenset | set = frozenset(), hashes: d
 
 
 def subtree_hashes(root: Element) -> dict[int, int]:
-    """A 64-bit hash of tags and text for each kept element outside the content
-    elements; the page itself and what encloses the content have none."""
+    """A 64-bit hash of tags and text for each kept element outside the content; the page
+    itself and what encloses the content have none."""
     order, stack = [], [root]
     while stack:
         element = stack.pop()
         order.append(element)
-        stack += [p for p in element.parts if isinstance(p, Element) and not p.dropped and p.tag not in CONTENT]
+        stack += [p for p in element.parts if isinstance(p, Element) and not p.dropped and not p.content]
     out: dict[int, int] = {}
     encloses: set[int] = set()
     for element in reversed(order):
         children = [p for p in element.parts if isinstance(p, Element) and not p.dropped]
-        if element.tag in ("", "html", "body") or any(p.tag in CONTENT or id(p) in encloses for p in children):
+        if element.tag in ("", "html", "body") or any(p.content or id(p) in encloses for p in children):
             encloses.add(id(element))
             continue
         digest = blake2b(element.tag.encode(), digest_size=8)
@@ -186,13 +187,11 @@ def subtree_hashes(root: Element) -> dict[int, int]:
     return out
 
 
-def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _subtrees(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        found: dict[tuple, int] = {}
-        for host, html in zip(frame["host"], frame["html"]):
-            for subtree in set(subtree_hashes(parse(html)).values()):
-                found[host, subtree] = found.get((host, subtree), 0) + 1
-        yield pd.DataFrame([(h, s, n) for (h, s), n in found.items()], columns=["host", "subtree", "pages"])
+        found = [(host, same, subtree) for host, same, html in zip(frame["host"], frame["same"], frame["html"])
+                 for subtree in set(subtree_hashes(parse(html)).values())]
+        yield pd.DataFrame(found, columns=["host", "same", "subtree"])
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,18 +209,22 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     """(key, url, text) for every row of ``pages``.
 
     White space inside a block becomes one blank, and blocks are joined by an empty
-    line.  A subtree outside article and main elements is taken for the site's
-    template when at least three pages of its host, and at least ``share`` of them,
-    have it.  Null and blank pages give an empty text.  A page without a host is
+    line.  A subtree outside the content is taken for the site's template when enough
+    pages of its host have it: ``share`` of them or, on larger hosts, the square root
+    of their number, and at least three.  Null and blank pages give an empty text.  A page without a host is
     cleaned by tags and classes alone.
     """
     rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"),
                         F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z]+://([^/?#]+)", 1)).alias("host"))
+    # Pages of a host with equal HTML have equal templates, so its hash stands for the page.
+    rows = rows.withColumn("same", F.xxhash64("host", "html"))
     hosts = rows.where("host <> ''").groupBy("host").agg(F.count(F.lit(1)).alias("all"))
-    counts = rows.where("host <> ''").select("host", "html").mapInPandas(_count, "host string, subtree long, pages long")
-    common = counts.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= MIN_PAGES)
-    # At most 1 / share disjoint subtrees of each kind can pass, so a host's list stays short.
-    templates = saved(common.join(hosts, "host").where(F.col("pages") >= share * F.col("all"))
-                      .groupBy("host").agg(F.collect_set("subtree").alias("template")), "site-templates")
-    return rows.join(templates, "host", "left").select("page", "url", "html", "template").mapInPandas(
+    subtrees = saved(rows.where("host <> ''").select("host", "same", "html").mapInPandas(
+        _subtrees, "host string, same long, subtree long"), "page-subtrees")
+    enough = F.greatest(F.lit(MIN_PAGES), F.least(share * F.col("all"), F.sqrt("all")))
+    common = saved(subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).join(hosts, "host")
+                   .where(F.col("pages") >= enough).select("host", "subtree"), "site-subtrees")
+    templates = saved(subtrees.join(broadcast_if_small(common), ["host", "subtree"])
+                      .groupBy("same").agg(F.collect_set("subtree").alias("template")), "site-templates")
+    return rows.join(templates, "same", "left").select("page", "url", "html", "template").mapInPandas(
         _extract, "page long, url string, text string").withColumnRenamed("page", key).withColumnRenamed("url", url)

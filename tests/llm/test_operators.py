@@ -111,6 +111,13 @@ def test_site_template_goes_and_article_stays(spark):
     assert got[2] == "T2\n\nText & 2 more\n\nSame words" and got[9] == got[10] == ""
 
 
+def test_boxes_on_a_tenth_of_a_large_site_go(spark):
+    page = "<html><body><main>{1}<article><p>Text {0}</article><div>Read on</div></main></body></html>"
+    rows = [(i, "http://a.example/x", page.format(i, "" if i % 10 else "<div>Closed in May</div>")) for i in range(400)]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Text {i}" for i in range(400)}
+
+
 @pytest.mark.parametrize("page", [
     '<article><h2 id="social-history">Past</h2><p>Text</article>',
     '<main><h2 id="social-history">Past</h2><p>Text</main>',
