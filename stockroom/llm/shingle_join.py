@@ -3,8 +3,9 @@
 Each distinct set of hashed shingles is ordered by hash, which orders it at
 random.  Its first shingles, the prefix, lead to possible partners: a shingle that
 few sets have in its prefix is an index key by itself, and a frequent one only
-together with the next shingle of the set.  Sets that meet under a key and share
-part of their prefixes form clusters, and within a cluster exact overlaps decide.
+together with the next shingle of the set.  All sets under a key of few sets meet, and
+those that share part of their prefixes form clusters; the sets under a key of many
+are one cluster.  Within a cluster exact overlaps decide.
 """
 
 from __future__ import annotations
@@ -73,13 +74,19 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     both = F.when(F.col("next").isNotNull(), F.xxhash64("shingle", "next"))
     keyed = rows.join(counts, "shingle").select(
         "id", "n", F.coalesce(single, both, "shingle").alias("key"))
-    # Partners that stand next to each other, by size, are enough to join a key's sets.
-    before = F.lag("id").over(Window.partitionBy("key").orderBy("n", "id"))
-    met = keyed.withColumn("other", before).where("other is not null").select("id", "other").distinct()
+    # Under a key of many sets, partners that stand next to each other by size join them all.
+    # Linked sets differ in size by a quarter at most, so a wider gap parts no linked sets.
+    by_size = Window.partitionBy("key").orderBy("n", "id")
+    ranked = keyed.select(
+        "id", "n", (F.count(F.lit(1)).over(Window.partitionBy("key")) > RARE).alias("many"),
+        F.collect_list(F.struct("id", "n")).over(by_size.rowsBetween(1 - RARE, -1)).alias("before"))
+    partner = F.explode(F.when(F.col("many"), F.slice("before", -1, 1)).otherwise(F.col("before")))
+    met = (ranked.select("id", "n", "many", partner.alias("partner")).where("4 * partner.n >= 3 * n")
+           .groupBy("id", F.col("partner.id").alias("other")).agg(F.max("many").alias("many")))
     prefixes = sets.select("id", "prefix")
     known = met.join(prefixes, "id").join(prefixes.select(F.col("id").alias("other"), F.col("prefix").alias("_prefix")), "other")
     shared = 3 * F.size(F.array_intersect("prefix", "_prefix")) >= F.least(F.size("prefix"), F.size("_prefix"))
-    return connected_components(known.where(shared), "id", "other")
+    return connected_components(known.where(F.col("many") | shared), "id", "other")
 
 
 def _link(least: int):

@@ -82,6 +82,14 @@ def test_near_copies_match_brute_force(docs):
     assert shingle_join.near_copies(docs.limit(0)).count() == 0
 
 
+def test_linked_texts_meet_past_unrelated_ones(spark):
+    texts = ["a b c d e f g h", "a b c d e 1 2 3", "9 b c d e f 8 7", "6 5 c d e f g 4", "p q r d e f g h",
+             "a b c d e f g h i"]
+    df = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.near_copies(df).collect()}
+    assert got == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 1}
+
+
 def test_pieces_equal_the_library_and_decode():
     codec = piece_codec.PieceCodec(jobs.tokenizer("piece_bpe_32k.model"))
     import pyarrow as pa
