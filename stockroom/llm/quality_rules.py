@@ -71,14 +71,14 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("_words", lambda w: w.isin(*stop_words))).cast("long").alias("n_stop_words"),
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
-    # The hash of a window joins those of its halves and of its last word, each
-    # shifted by its place, so every word is read in three plain array passes.
+    # The hash of a window is that of its halves' and its last word's hashes, all bits
+    # of each, so every word is read in three plain array passes.
     after = lambda values, k: F.slice(values, k + 1, F.greatest(F.size(values) - k, F.lit(0)))
-    join = lambda k: lambda a, b: a.bitwiseXOR(F.shiftleft(b, 11 * k))
-    pairs = two.withColumn("_pairs", F.zip_with("_hashes", after("_hashes", 1), join(1)))
-    fours = pairs.withColumn("_fours", F.zip_with("_pairs", after("_pairs", 2), join(2)))
+    join = lambda a, b: F.xxhash64(a, b)
+    pairs = two.withColumn("_pairs", F.zip_with("_hashes", after("_hashes", 1), join))
+    fours = pairs.withColumn("_fours", F.zip_with("_pairs", after("_pairs", 2), join))
     three = fours.withColumn("_windows", F.when(F.size("_hashes") >= WINDOW, F.slice(
-        F.zip_with("_fours", after("_hashes", 4), join(4)), 1, F.greatest(F.size("_hashes") - 4, F.lit(0)))))
+        F.zip_with("_fours", after("_hashes", 4), join), 1, F.greatest(F.size("_hashes") - 4, F.lit(0)))))
     # Most texts repeat no window; only the others sort theirs with positions.
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     four = three.withColumn("_sorted", F.when(repeats, F.sort_array(F.transform(

@@ -36,6 +36,13 @@ def test_repeated_windows_count_each_word_once(spark):
     assert row["n_repeat_words"] == 10 + 7
 
 
+def test_windows_that_differ_in_one_word_are_no_repeats(spark):
+    # Log lines made up for the test.
+    text = " ".join(f"the job ended with {n}" for n in range(5000))
+    row = quality_rules.judge(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row["n_repeat_words"] == 0
+
+
 def test_cut_finds_the_smallest_largest_shard():
     assert sharding.cut([4, 1, 1, 1, 5, 2], 3) == [0, 0, 0, 1, 1, 2]
     assert sharding.cut([], 3) == []
