@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import (chat_format, html_text, piece_codec, quality_rules, sharding, shingle_join, source_mix,
-                           token_files, toxicity, vector_groups)
+                           token_files, toxicity, vector_codes, vector_groups)
 from stockroom.session import scratch_path
 from stockroom.sources.tables import read_table
 
@@ -89,3 +89,8 @@ def chat_turns(conversations: DataFrame) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more, and the one kept of each."""
     return vector_groups.near_groups(read_table(spark, root, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Four-part codes of all embeddings, with their errors and the codebooks' digest."""
+    return vector_codes.compress(read_table(spark, root, "embeddings")).drop("label")
