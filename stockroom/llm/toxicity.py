@@ -17,6 +17,7 @@ from stockroom.session import saved
 
 # Labelled texts used for fitting, at most; scoring reads every text.
 FIT_ROWS = 20_000
+FIT_PARTS = 8
 MOST_STEMS = 5_000
 STEM_BYTES = (4, 5, 6, 7)
 NEAR_WORDS = 5
@@ -77,6 +78,9 @@ def text_features(block: Block, lexicon: np.ndarray) -> np.ndarray:
     # A mark or digit with a letter on both sides hides a word, as in "id*ot"; apostrophes and hyphens do not.
     odd = np.zeros(len(data), dtype=bool)
     odd[1:-1] = letter[:-2] & letter[2:] & ((data > 32) & ~letter & (data != 39) & (data != 45))[1:-1]
+    # What lies beyond a text's first and last byte belongs to other texts.
+    odd[block.offsets[:-1][block.offsets[:-1] < len(data)]] = False
+    odd[block.offsets[1:][block.offsets[1:] > 0] - 1] = False
     within = lambda flags: _per_text(flags, block.offsets)
     words = np.maximum(1.0, np.diff(first))
     letters = np.maximum(1.0, within(letter))
@@ -152,7 +156,9 @@ def score(df: DataFrame, labels: DataFrame, learn_from: Column, key: str = "doc_
     part = lambda low, high: sample.where((F.col("_draw") >= low * share) & (F.col("_draw") < high * share))
     lexicon = learn_lexicon(part(0, 0.5))
     vectors = saved(with_features(part(0.5, 1), lexicon, key, "text").join(
-        sample.select(F.col(key).alias("key"), F.col("toxic").cast("double").alias("label"), "_draw"), "key").select(
+        sample.select(F.col(key).alias("key"), F.col("toxic").cast("double").alias("label"), "_draw"), "key")
+        # In an order of their own, so that the fit does not depend on how texts are stored.
+        .repartition(FIT_PARTS, "key").sortWithinPartitions("key", "features").select(
         "label", "_draw", array_to_vector("features").alias("features")), "labelled-features")
     kinds = [r["label"] for r in vectors.where(F.col("_draw") < 0.8 * share).select("label").distinct().collect()]
     if len(kinds) < 2:
