@@ -16,7 +16,7 @@ from stockroom import schemas
 from stockroom.operators import (
     approx, baskets, dimensions, late_rows, quality, rankings, readiness, rollups, sales_reports, stock, trends,
     weekly)
-from stockroom.plans import batch, cleaning, export, models
+from stockroom.plans import batch, cleaning, export, models, published_weeks, releases
 from stockroom.session import saved, scratch_path
 from stockroom.streaming import inventory as streaming_inventory
 from stockroom.streaming import readiness as streaming_readiness
@@ -616,3 +616,26 @@ def replenishment_orders(spark: SparkSession, root: str, as_of=None) -> DataFram
     """Order quantities from stock, open orders and recent demand at ``as_of`` (today by default)."""
     t = Tables(spark, root)
     return stock.replenishment_orders(t.sales, t.inventory, _as_date(as_of))
+
+
+def known_sources(spark: SparkSession, root: str) -> published_weeks.Sources:
+    """Facts, late rows and calendar, from which the weekly fact is kept current."""
+    t = Tables(spark, root)
+    return published_weeks.Sources(t.sales, t.table("late_sales"), t.inventory, t.table("late_inventory"), t.calendar)
+
+
+def weekly_fact_incremental_refresh(spark: SparkSession, root: str, dates: list[dt.date],
+                                    out_root: str | None = None) -> DataFrame:
+    """The weekly fact with one row per key, brought to each of ``dates`` in turn."""
+    published = published_weeks.PublishedWeeks(spark, out_root or scratch_path(spark, "published_weeks"))
+    for day in dates:
+        published.refresh(known_sources(spark, root), _as_date(day))
+    return published.table()
+
+
+def checked_batch_release(spark: SparkSession, root: str, as_of=None, landing_root: str | None = None,
+                          staging_root: str | None = None) -> DataFrame:
+    """Release the snapshots of ``as_of`` to the landing root unless they lost history."""
+    run = scratch_path(spark, "release")
+    desk = releases.Releases(spark, landing_root or f"{run}/landing", staging_root or f"{run}/staging")
+    return desk.release(source_frames(spark, root), _as_date(as_of))
