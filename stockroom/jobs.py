@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from stockroom import schemas
 from stockroom.operators import (
-    approx, baskets, dimensions, late_rows, quality, rankings, readiness, rollups, sales_reports, stock, trends,
-    weekly)
-from stockroom.plans import batch, cleaning, export, models, published_weeks, releases
+    approx, baskets, dimensions, late_rows, quality, rankings, readiness, rollups, sales_reports, stock, stock_flow,
+    trends, weekly)
+from stockroom.plans import batch, cleaning, export, models, period_counts, published_weeks, releases, star
 from stockroom.session import saved, scratch_path
 from stockroom.streaming import inventory as streaming_inventory
 from stockroom.streaming import readiness as streaming_readiness
@@ -639,3 +639,30 @@ def checked_batch_release(spark: SparkSession, root: str, as_of=None, landing_ro
     run = scratch_path(spark, "release")
     desk = releases.Releases(spark, landing_root or f"{run}/landing", staging_root or f"{run}/staging")
     return desk.release(source_frames(spark, root), _as_date(as_of))
+
+
+def stock_movement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Units received and missing per fiscal month and store, from stock, sales and waste."""
+    t = Tables(spark, root)
+    return stock_flow.stock_movement_reconciliation(t.sales, t.inventory, t.calendar)
+
+
+def lost_sales_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue lost to stock-outs per fiscal week and store."""
+    t = Tables(spark, root)
+    return stock_flow.lost_sales_estimate(t.sales, t.inventory, t.calendar)
+
+
+def reporting_star(spark: SparkSession, root: str, database: str = "reporting", path: str | None = None) -> DataFrame:
+    """Publish the weekly fact, its dimensions and their view in the catalog."""
+    t = Tables(spark, root)
+    tables = star.star(t.sales, t.inventory, t.calendar, t.stores, t.products)
+    return star.publish(spark, tables, database, path or scratch_path(spark, "star"))
+
+
+def distinct_counts_any_period(spark: SparkSession, root: str, periods: list[tuple[dt.date, dt.date]],
+                               summary_root: str | None = None) -> DataFrame:
+    """Distinct baskets and products per period and store, from stored daily summaries."""
+    counts = period_counts.PeriodCounts(spark, summary_root or scratch_path(spark, "period_counts"))
+    counts.add(Tables(spark, root).sales, "history")
+    return counts.answer(periods)
