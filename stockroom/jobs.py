@@ -16,13 +16,13 @@ from stockroom import schemas
 from stockroom.operators import (
     approx, baskets, dimensions, late_rows, quality, rankings, readiness, rollups, sales_reports, stock, stock_flow,
     trends, weekly)
-from stockroom.plans import batch, cleaning, export, models, period_counts, published_weeks, releases, star
+from stockroom.plans import batch, cleaning, export, models, period_counts, published_weeks, releases, saved_reports, star
 from stockroom.session import saved, scratch_path
 from stockroom.streaming import inventory as streaming_inventory
 from stockroom.streaming import readiness as streaming_readiness
 from stockroom.streaming import sales as streaming_sales
 from stockroom.streaming.common import table_stream
-from stockroom.sources.tables import Tables
+from stockroom.sources.tables import Tables, register
 
 
 def weekly_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -465,7 +465,9 @@ def serving_view(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     fact = weekly.weekly_fact(t.sales, t.inventory, t.calendar)
     view = weekly.serving_view(fact, t.stores, t.products)
-    view.write.mode("overwrite").option("path", scratch_path(spark, SERVING_VIEW)).saveAsTable(SERVING_VIEW)
+    path = scratch_path(spark, SERVING_VIEW)
+    view.write.parquet(path)
+    register(spark, SERVING_VIEW, path)
     return spark.table(SERVING_VIEW)
 
 
@@ -666,3 +668,10 @@ def distinct_counts_any_period(spark: SparkSession, root: str, periods: list[tup
     counts = period_counts.PeriodCounts(spark, summary_root or scratch_path(spark, "period_counts"))
     counts.add(Tables(spark, root).sales, "history")
     return counts.answer(periods)
+
+
+def saved_sql_reports(spark: SparkSession, root: str, reports: dict[str, str], database: str = "reports",
+                      path: str | None = None) -> DataFrame:
+    """Run saved SQL texts over calendar, inventory, product, sales and store, and publish each result."""
+    tables = vars(source_frames(spark, root))
+    return saved_reports.run_reports(spark, tables, reports, database, path or scratch_path(spark, "reports"))

@@ -229,8 +229,7 @@ def serving_view(fact: DataFrame, stores: DataFrame, products: DataFrame) -> Dat
                   .groupBy("prod_key")
                   .agg(F.min(F.struct("prod_name", "brand_name", "category_name")).alias("_p"))
                   .select("prod_key", "_p.*"))
-    out = (fact.join(broadcast_if_small(store_attrs), "store_key", "left")
-           .join(broadcast_if_small(prod_attrs), "prod_key", "left"))
+    out = fact.join(store_attrs, "store_key", "left").join(prod_attrs, "prod_key", "left")
     return out.select(*FACT_COLUMNS, "store_desc", "region", "market_name",
                       "prod_name", "brand_name", "category_name")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators.weekly import weekly_fact_one_row_per_key
 from stockroom.plans.merge import latest_per_key
+from stockroom.sources.tables import register
 
 # Key of each dimension in the fact.
 DIMENSIONS = {"store": "store_key", "product": "prod_key", "week": "yr_wk_num"}
@@ -51,11 +52,7 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], database: str, pa
         rows.drop("_added").write.parquet(f"{path}/{name}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in tables:
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}/{name}'")
-            spark.catalog.refreshTable(f"{database}.{name}")
-        else:
-            spark.catalog.createTable(f"{database}.{name}", path=f"{path}/{name}", source="parquet")
+        register(spark, f"{database}.{name}", f"{path}/{name}")
     joins = " ".join(f"JOIN parquet.`{path}/{name}` AS {name} USING ({key})" for name, key in DIMENSIONS.items())
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{VIEW} AS SELECT * FROM parquet.`{path}/fact` {joins}")
     return report(spark.newSession(), database, added)

@@ -53,3 +53,18 @@ def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], sql: str)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def register(spark: SparkSession, name: str, path: str) -> None:
+    """Let the catalog table ``name`` show the Parquet files at ``path``.
+
+    A table with the same columns is pointed there in one step, so its readers find the
+    old rows or the new ones; otherwise it is made anew.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes == spark.read.parquet(path).dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
