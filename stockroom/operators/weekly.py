@@ -240,16 +240,18 @@ def fact_revenue_reconciliation(sales: DataFrame, inventory: DataFrame,
 
     The fact repeats weekly totals on each of a key's rows, so ``fact_amt``
     normally exceeds the other two; ``fact_rows`` against ``fact_keys``
-    shows by how much.
+    shows by how much.  A key has one fact row for each of its end-of-week stock
+    rows, so these are counted instead of building the fact.
     """
     lines = with_calendar(sales.select("trans_dt", "sales_amt"), calendar, "trans_dt", "yr_wk_num")
     source = lines.groupBy("yr_wk_num").agg(F.sum("sales_amt").alias("source_amt"))
-    ws = (weekly_sales(sales, calendar).groupBy("yr_wk_num")
-          .agg(F.sum("total_sale_amt").alias("weekly_sales_amt")))
-    fact = (weekly_fact(sales, inventory, calendar).groupBy("yr_wk_num")
-            .agg(F.sum("total_sale_amt").alias("fact_amt"),
-                 F.count(F.lit(1)).alias("fact_rows"),
-                 F.countDistinct("store_key", "prod_key").alias("fact_keys")))
+    sold = weekly_sales(sales, calendar).select(*K, "total_sale_amt")
+    ws = sold.groupBy("yr_wk_num").agg(F.sum("total_sale_amt").alias("weekly_sales_amt"))
+    repeats = eow_stock(inventory, calendar).groupBy(*K).agg(F.count(F.lit(1)).alias("_rows"))
+    paired = weekly_inventory(inventory, sales, calendar).select(*K)
+    fact = (sold.join(paired, K).join(repeats, K).groupBy("yr_wk_num")
+            .agg(F.sum(F.col("total_sale_amt") * F.col("_rows")).alias("fact_amt"),
+                 F.sum("_rows").alias("fact_rows"), F.count(F.lit(1)).alias("fact_keys")))
     out = join_null_safe(join_null_safe(ws, source, ["yr_wk_num"], "left"), fact, ["yr_wk_num"], "left")
     return out.select(
         "yr_wk_num",
