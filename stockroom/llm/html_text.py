@@ -1,8 +1,8 @@
 """Main text of web pages, with what a site repeats on its pages removed.
 
-A page is parsed into elements.  Menus, forms, scripts and the like go by their
-tag or class.  Of the rest, every subtree outside the article is hashed and
-counted per host over all pages, and subtrees that recur there go as well.
+A page is parsed into elements.  Every subtree outside the article and every box inside
+it is hashed and counted per host over all pages, and subtrees that recur there go.  Of
+what is left, menus, forms, scripts and the like go by their tag or class.
 """
 
 from __future__ import annotations
@@ -39,6 +39,10 @@ PARAGRAPH_ENDS = frozenset("address article aside blockquote details div dl fiel
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 MIN_PAGES = 3
+# Elements whose text no reader sees.
+HIDDEN = frozenset("head script style noscript template svg".split())
+# What can be a box of its own inside an article.
+BOXES = frozenset("aside details div dl fieldset footer form header menu nav ol section table ul".split())
 
 
 class Element:
@@ -48,9 +52,9 @@ class Element:
         self.tag, self.names, self.dropped, self.content = tag, names, False, False
         self.parts: list[Element | str] = []
 
-    def furniture(self, inside: bool) -> bool:
-        """Whether a class, id or role says so; ``inside`` the content only whole classes and roles do."""
-        if inside:
+    def furniture(self, whole: bool) -> bool:
+        """Whether a class, id or role says so, or with ``whole`` only a whole class or role."""
+        if whole:
             return any(not FURNITURE.isdisjoint(v.split()) for k, v in self.names if k != "id")
         return any(not FURNITURE.isdisjoint(re.split(r"[^a-z]+", v)) for _, v in self.names)
 
@@ -111,6 +115,9 @@ def _mark(root: Element) -> None:
         articles[parent] |= element.tag not in APART and (
             articles[at] or element.tag == "article" and not (plain and element.furniture(False)))
         mains[parent] |= mains[at] or element.tag == "main"
+    sizes = [0 if element.tag in HIDDEN else _text_size(element) for element, _ in order]
+    for at in range(len(order) - 1, 0, -1):
+        sizes[order[at][1]] += sizes[at]
     inside, in_main = [False] * len(order), [False] * len(order)
     for at, (element, parent) in enumerate(order[1:], 1):
         tag, within = element.tag, inside[parent]
@@ -120,7 +127,9 @@ def _mark(root: Element) -> None:
             continue
         if not within and (mains[at] or articles[at] and tag not in APART):
             continue
-        element.dropped = tag in DROPPED or tag == "header" and not in_main[at] or element.furniture(within)
+        # A part of a name tells little about an element with most of the page's text.
+        whole = within or 2 * sizes[at] > sizes[0]
+        element.dropped = tag in DROPPED or tag == "header" and not in_main[at] or element.furniture(whole)
 
 
 def parse(html: str) -> Element:
@@ -165,33 +174,57 @@ def text_blocks(element: Element, skip: frozenset | set = frozenset(), hashes: d
     return blocks
 
 
-def subtree_hashes(root: Element) -> dict[int, int]:
-    """A 64-bit hash of tags and text for each kept element outside the content; the page
-    itself and what encloses the content have none."""
-    order, stack = [], [root]
+def _text_size(element: Element) -> int:
+    """Characters of text directly in an element, without blanks at its parts' ends."""
+    return sum(len(part.strip()) for part in element.parts if isinstance(part, str))
+
+
+def subtree_hashes(root: Element) -> tuple[dict[int, int], int]:
+    """A 64-bit hash of tags and text for each element that may belong to the site's
+    template, and one of the content's text, or of all text where a page has no content.
+
+    Outside the content these are all elements, whatever their tag or names, but not the
+    page itself and what encloses the content.  Inside it they are boxes, as articles may
+    share headings and paragraphs.  What may be the text itself, as it holds more than
+    half of it, is no template.
+    """
+    order, stack = [], [(root, False)]
     while stack:
-        element = stack.pop()
-        order.append(element)
-        stack += [p for p in element.parts if isinstance(p, Element) and not p.dropped and not p.content]
+        element, inside = stack.pop()
+        order.append((element, inside))
+        inside = inside or element.content
+        stack += [(p, inside) for p in element.parts if isinstance(p, Element) and p.tag not in HIDDEN]
+    sizes: dict[int, int] = {}
+    for element, _ in reversed(order):
+        sizes[id(element)] = _text_size(element) + sum(sizes.get(id(p), 0) for p in element.parts if isinstance(p, Element))
+    marked = any(element.content for element, _ in order)
+    body = blake2b(digest_size=8)
+    digests: dict[int, bytes] = {}
     out: dict[int, int] = {}
     encloses: set[int] = set()
-    for element in reversed(order):
-        children = [p for p in element.parts if isinstance(p, Element) and not p.dropped]
-        if element.tag in ("", "html", "body") or any(p.content or id(p) in encloses for p in children):
+    for element, inside in reversed(order):
+        if inside or element.content or not marked:
+            body.update("".join(part.strip() for part in element.parts if isinstance(part, str)).encode(errors="replace"))
+        if any(isinstance(p, Element) and (p.content or id(p) in encloses) for p in element.parts):
             encloses.add(id(element))
-            continue
         digest = blake2b(element.tag.encode(), digest_size=8)
         for part in element.parts:
-            digest.update(part.strip().encode() if isinstance(part, str) else b"<%d>" % out.get(id(part), 0))
-        out[id(element)] = int.from_bytes(digest.digest(), "big", signed=True)
-    return out
+            digest.update(part.strip().encode(errors="replace") if isinstance(part, str) else b"<%b>" % digests.get(id(part), b""))
+        digests[id(element)] = digest.digest()
+        if (element.tag not in ("", "html", "body") and not element.content and id(element) not in encloses
+                and (not inside or element.tag in BOXES) and sizes[id(element)]
+                and (marked and not inside or 2 * sizes[id(element)] <= sizes[id(root)])):
+            out[id(element)] = int.from_bytes(digest.digest(), "big", signed=True)
+    return out, int.from_bytes(body.digest(), "big", signed=True)
 
 
 def _subtrees(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        found = [(host, same, subtree) for host, same, html in zip(frame["host"], frame["same"], frame["html"])
-                 for subtree in set(subtree_hashes(parse(html)).values())]
-        yield pd.DataFrame(found, columns=["host", "same", "subtree"])
+        found = []
+        for host, same, html in zip(frame["host"], frame["same"], frame["html"]):
+            hashes, body = subtree_hashes(parse(html))
+            found += [(host, same, body, subtree) for subtree in set(hashes.values())]
+        yield pd.DataFrame(found, columns=["host", "same", "body", "subtree"])
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,7 +232,7 @@ def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = []
         for html, template in zip(frame["html"], frame["template"]):
             root = parse(html)
-            hashes = subtree_hashes(root) if template is not None and len(template) else None
+            hashes = subtree_hashes(root)[0] if template is not None and len(template) else None
             texts.append("\n\n".join(text_blocks(root, set(template) if hashes else frozenset(), hashes)))
         yield frame[["page", "url"]].assign(text=texts)
 
@@ -209,9 +242,9 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     """(key, url, text) for every row of ``pages``.
 
     White space inside a block becomes one blank, and blocks are joined by an empty
-    line.  A subtree outside the content is taken for the site's template when enough
-    pages of its host have it: ``share`` of them or, on larger hosts, the square root
-    of their number, and at least three.  Null and blank pages give an empty text.  A page without a host is
+    line.  A subtree is taken for the site's template when enough pages of its host have
+    it: ``share`` of them or, on larger hosts, the square root of their number, and at
+    least three.  Pages with the same content are copies and count once.  Null and blank pages give an empty text.  A page without a host is
     cleaned by tags and classes alone.
     """
     rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"),
@@ -220,9 +253,9 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     rows = rows.withColumn("same", F.xxhash64("host", "html"))
     hosts = rows.where("host <> ''").groupBy("host").agg(F.count(F.lit(1)).alias("all"))
     subtrees = saved(rows.where("host <> ''").select("host", "same", "html").mapInPandas(
-        _subtrees, "host string, same long, subtree long"), "page-subtrees")
+        _subtrees, "host string, same long, body long, subtree long"), "page-subtrees")
     enough = F.greatest(F.lit(MIN_PAGES), F.least(share * F.col("all"), F.sqrt("all")))
-    common = saved(subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).join(hosts, "host")
+    common = saved(subtrees.groupBy("host", "subtree").agg(F.countDistinct("body").alias("pages")).join(hosts, "host")
                    .where(F.col("pages") >= enough).select("host", "subtree"), "site-subtrees")
     templates = saved(subtrees.join(broadcast_if_small(common), ["host", "subtree"])
                       .groupBy("same").agg(F.collect_set("subtree").alias("template")), "site-templates")
