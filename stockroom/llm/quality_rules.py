@@ -13,14 +13,30 @@ BLANKS = " \t\n\x0b\f\r"
 NOT_SYMBOLS = "[^#*$%&|<>]+"
 WINDOW = 5
 
-# Very common words of English, German, French and Spanish; running text in
-# these languages cannot do without them.
+# Very common words of languages in Latin script; running text in these languages
+# cannot do without them.  By line: English, German, French, Spanish, Italian,
+# Portuguese, Dutch, Swedish, Danish and Norwegian, Polish, Czech, Romanian, Hungarian,
+# Finnish, Turkish, Indonesian.
 STOP_WORDS = (
     "the", "and", "of", "to", "in", "that", "is", "it", "for", "with", "as", "was", "on", "be", "at", "by",
     "der", "die", "das", "und", "zu", "den", "von", "mit", "ist", "ein", "nicht", "auf", "sich", "dem",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "est", "que", "en", "pour", "dans", "par",
     "el", "los", "las", "y", "del", "se", "con", "una", "no", "su", "es", "al", "lo", "por",
+    "il", "di", "che", "per", "non", "sono", "della",
+    "o", "os", "da", "do", "em", "um", "uma", "não", "para", "com",
+    "het", "een", "van", "niet", "dat", "te", "zijn", "voor",
+    "och", "att", "som", "det", "är", "på", "av", "för",
+    "og", "er", "til", "ikke", "af", "har",
+    "i", "w", "nie", "na", "z", "jest", "że",
+    "a", "v", "je", "že", "s",
+    "și", "nu", "cu", "pe", "din",
+    "az", "és", "hogy", "nem", "egy",
+    "ja", "ei", "että", "oli", "mutta",
+    "ve", "bir", "bu", "için", "ile",
+    "yang", "dan", "untuk", "dengan",
 )
+# Shorter texts may well hold none of them.
+STOP_WORDS_FROM = 50
 
 
 @dataclass(frozen=True)
@@ -37,7 +53,9 @@ class Rule:
 RULES = (
     Rule("word_length", "try_divide(word_chars, n_words)", low=2.0, high=14.0),
     Rule("symbols_per_word", "try_divide(n_symbols, n_words)", high=0.1),
-    Rule("stop_word_share", "try_divide(n_stop_words, n_words)", low=0.02),
+    # Texts that are short or mostly in another script have no value here, and pass.
+    Rule("stop_word_share", f"CASE WHEN n_words >= {STOP_WORDS_FROM} AND 2 * n_latin >= word_chars THEN n_stop_words / n_words END",
+         low=0.02),
     Rule("repeated_line_share", "try_divide(n_dup_lines, n_lines)", high=0.5),
 )
 
@@ -51,8 +69,8 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
 
     n_words, word_chars (code points in words), n_symbols, n_lines (lines with a
     word), n_dup_lines (of those, lines equal to an earlier one), n_repeat_words
-    (words in windows of five words that occur at least twice in the text)
-    and n_stop_words (in small letters or with a capital first).
+    (words in windows of five words that occur at least twice in the text),
+    n_stop_words (in small letters or with a capital first) and n_latin (letters A-Z and a-z).
     Columns of ``df`` with these names are replaced.
     """
     given = [c for c in df.columns if c not in COUNTS]
@@ -63,9 +81,10 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     one = df.select(
         *given, words.alias("_words"), lines.alias("_lines"),
-        F.length(F.regexp_replace(whole, NOT_SYMBOLS, "")).cast("long").alias("n_symbols"))
+        F.length(F.regexp_replace(whole, NOT_SYMBOLS, "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace(whole, "[^A-Za-z]+", "")).cast("long").alias("n_latin"))
     two = one.select(
-        *given, "n_symbols", F.size("_words").cast("long").alias("n_words"),
+        *given, "n_symbols", "n_latin", F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
@@ -92,7 +111,7 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
                        F.coalesce(_array_sum(gap), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_latin", "n_repeat_words")
 
 
 def base_failed() -> Column:

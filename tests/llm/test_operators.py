@@ -43,6 +43,16 @@ def test_windows_that_differ_in_one_word_are_no_repeats(spark):
     assert row["n_repeat_words"] == 0
 
 
+def test_stop_words_are_asked_of_long_texts_in_latin_script_only(spark):
+    # Texts made up for the test: short, Finnish, in another script, and in no language at all.
+    words = lambda stem, n: " ".join(f"{stem}{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" for i in range(n))
+    texts = [words("part", 20), words("talo", 120) + " ja että oli", " ".join(f"слово{i}" for i in range(120)), words("xq", 120)]
+    rows = quality_rules.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    kept = {r["doc_id"]: r["kept"] for r in rows}
+    assert kept == {0: True, 1: True, 2: True, 3: False}
+    assert next(r for r in rows if r["doc_id"] == 3)["n_latin"] == 480
+
+
 def test_cut_finds_the_smallest_largest_shard():
     assert sharding.cut([4, 1, 1, 1, 5, 2], 3) == [0, 0, 0, 1, 1, 2]
     assert sharding.cut([], 3) == []
