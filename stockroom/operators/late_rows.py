@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.functions.joins import with_calendar
 from stockroom.functions.numeric import MONEY
 from stockroom.operators.stock import distinct_days
-from stockroom.operators.weekly import FACT_COLUMNS, weekly_fact
+from stockroom.operators.weekly import FACT_COLUMNS, WEEK_END_DAY, weekly_fact
 from stockroom.session import saved
 
 
@@ -30,22 +32,84 @@ def changed_weeks(newer: DataFrame, older: DataFrame) -> DataFrame:
         F.sum(F.greatest("_n", F.lit(0))).alias("rows_added"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("rows_removed"))
 
 
+@dataclass
+class States:
+    """What was known at several points in time, each knowing all that the one before it knew.
+
+    A point is a pair of dates: rows dated up to the one that had come in by the other.
+    """
+
+    points: list[tuple[dt.date, dt.date]]
+
+    def of(self, date: Column, arrived: Column) -> Column:
+        """The numbers of all points at which a row was known; ``arrived`` is null for rows in time."""
+        all_ = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(a).alias("dated"), F.lit(b).alias("arrived"))
+                         for i, (a, b) in enumerate(self.points)])
+        known = F.filter(all_, lambda p: (date <= p["dated"]) & (arrived.isNull() | (arrived <= p["arrived"])))
+        return F.transform(known, lambda p: p["i"])
+
+    def rows(self, table: DataFrame, late: DataFrame, date_col: str) -> DataFrame:
+        """All rows known at some point, with those points as ``known``."""
+        both = table.withColumn("arrived_dt", F.lit(None).cast("date")).unionByName(late.select(*table.columns, "arrived_dt"))
+        last = max(dated for dated, _ in self.points)
+        return both.where(F.col(date_col) <= F.lit(last)).withColumn(
+            "known", self.of(F.col(date_col), F.col("arrived_dt"))).where("size(known) > 0").drop("arrived_dt")
+
+    def apart(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every point, under a product key that tells points apart."""
+        return rows.withColumn("_at", F.explode("known")).withColumn(
+            "prod_key", F.col("prod_key") * len(self.points) + F.col("_at")).drop("known", "_at")
+
+    def together(self, fact: DataFrame) -> DataFrame:
+        """``fact`` with its own product keys again and the point as ``state``."""
+        state = F.pmod("prod_key", F.lit(len(self.points)))
+        return fact.withColumn("state", state).withColumn(
+            "prod_key", F.call_function("div", F.col("prod_key") - F.col("state"), F.lit(len(self.points))))
+
+
+def facts_at(states: States, sales: DataFrame, stock: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The weekly fact at each point, with ``state``, of all weeks that may differ between them.
+
+    These are the weeks of rows that came in after the first point, and those with a stock
+    quantity that was only then seen on a week-end day.
+    """
+    first = F.element_at("known", 1)
+    week_ends = calendar.where(F.col("day_of_wk_num") == WEEK_END_DAY)
+    quantities = ("inventory_on_hand_qty", "inventory_on_order_qty")
+    on_week_end = with_calendar(stock.select("cal_dt", *quantities, first.alias("since")), week_ends, "cal_dt")
+    since = {c: saved(on_week_end.where(F.col(c).isNotNull()).groupBy(c).agg(F.min("since").alias("since")), "week-end-values")
+             for c in quantities}
+    days = [rows.where(first > 0).select(F.col(c).alias("cal_dt")) for rows, c in ((sales, "trans_dt"), (stock, "cal_dt"))]
+    days += [stock.join(values.where("since > 0").select(c), c, "left_semi").select("cal_dt") for c, values in since.items()]
+    found = with_calendar(reduce(DataFrame.unionByName, days).distinct(), calendar, "cal_dt", "yr_wk_num")
+    # At most one number for each week of the calendar, and seven days.
+    weeks = [r[0] for r in found.where("yr_wk_num is not null").select("yr_wk_num").distinct().collect()]
+    part = calendar.where(F.col("yr_wk_num").isin(weeks))
+    in_part = [r[0] for r in part.select("cal_dt").distinct().collect()]
+    fact = states.together(weekly_fact(
+        states.apart(sales.where(F.col("trans_dt").isin(in_part))), states.apart(stock.where(F.col("cal_dt").isin(in_part))),
+        part, values=tuple(since[c].select(c) for c in quantities)))
+    # A stock row counts from the point at which both of its quantities are week-end ones.
+    for c, name in zip(quantities, ("eow_on_hand", "eow_on_order")):
+        fact = fact.join(since[c].withColumnRenamed(c, name), name).where("since <= state").drop("since")
+    return saved(fact.select("state", *FACT_COLUMNS), "known-facts")
+
+
 def weekly_fact_late_lines(sales: DataFrame, inventory: DataFrame, late_sales: DataFrame, late_inventory: DataFrame,
                            calendar: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     """One row for each of ``dates`` and each week whose fact differs from the day before.
 
     Beside the fact rows added and removed stand the late sales lines and stock rows
     of the week that arrived on the date.  ``through_late`` tells whether the week
-    also changes when nothing dated on the date itself counts.
+    also changes when nothing dated on the date itself counts.  Only weeks that may have
+    changed are computed, for all dates at once.
     """
-    facts: dict[tuple[dt.date, dt.date], DataFrame] = {}
+    day = dt.timedelta(days=1)
+    states = States(sorted({point for d in dates for point in ((d - day, d - day), (d - day, d), (d, d))}))
+    facts = facts_at(states, states.rows(sales, late_sales, "trans_dt"), states.rows(inventory, late_inventory, "cal_dt"), calendar)
 
     def fact(dated: dt.date, arrived: dt.date) -> DataFrame:
-        if (dated, arrived) not in facts:
-            facts[dated, arrived] = saved(weekly_fact(
-                known_rows(sales, late_sales, "trans_dt", dated, arrived),
-                known_rows(inventory, late_inventory, "cal_dt", dated, arrived), calendar), "known-fact")
-        return facts[dated, arrived]
+        return facts.where(F.col("state") == states.points.index((dated, arrived))).drop("state")
 
     days = distinct_days(calendar, "yr_wk_num")
 

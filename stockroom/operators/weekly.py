@@ -115,26 +115,32 @@ def weekly_inventory(inventory: DataFrame, sales: DataFrame, calendar: DataFrame
     )
 
 
-def eow_stock(inventory: DataFrame, calendar: DataFrame, day: str = WEEK_END_DAY) -> DataFrame:
+def week_end_values(inventory: DataFrame, calendar: DataFrame, day: str = WEEK_END_DAY) -> tuple[DataFrame, DataFrame]:
+    """The distinct on-hand and on-order quantities of rows dated on calendar day ``day``."""
+    week_end = with_calendar(inventory.select("cal_dt", "inventory_on_hand_qty", "inventory_on_order_qty"),
+                             calendar.where(F.col("day_of_wk_num") == day), "cal_dt")
+    # Each set is computed once into spark.checkpoint.dir; its size check and the
+    # semi-join both read the small stored result.
+    return tuple(week_end.select(c).where(F.col(c).isNotNull()).distinct().checkpoint()
+                 for c in ("inventory_on_hand_qty", "inventory_on_order_qty"))
+
+
+def eow_stock(inventory: DataFrame, calendar: DataFrame, day: str = WEEK_END_DAY,
+              values: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """End-of-week stock rows, matched by value against week-end rows.
 
     A stock row (of any weekday) passes when its on-hand quantity occurs
     among the on-hand quantities of rows dated on calendar day ``day``, and
     independently its on-order quantity occurs among their on-order
     quantities.  The two value sets are tested separately, not as a pair.
-    A null in either quantity drops the row; repeated rows are kept.
+    A null in either quantity drops the row; repeated rows are kept.  ``values``
+    are the two sets where ``inventory`` holds some weeks only.
     """
     inv = with_calendar(
         inventory.select("cal_dt", "store_key", "prod_key",
                          "inventory_on_hand_qty", "inventory_on_order_qty"),
-        calendar, "cal_dt", "yr_wk_num", "day_of_wk_num")
-    week_end = inv.where(F.col("day_of_wk_num") == day)
-    # Each value set is computed once into spark.checkpoint.dir; its size
-    # check and the semi-join both read the small stored result.
-    on_hand_values = (week_end.select("inventory_on_hand_qty")
-                      .where(F.col("inventory_on_hand_qty").isNotNull()).distinct().checkpoint())
-    on_order_values = (week_end.select("inventory_on_order_qty")
-                       .where(F.col("inventory_on_order_qty").isNotNull()).distinct().checkpoint())
+        calendar, "cal_dt", "yr_wk_num")
+    on_hand_values, on_order_values = values or week_end_values(inventory, calendar, day)
     matched = (inv.join(broadcast_if_small(on_hand_values, VALUE_SET_LIMIT),
                         "inventory_on_hand_qty", "left_semi")
                .join(broadcast_if_small(on_order_values, VALUE_SET_LIMIT),
@@ -146,19 +152,20 @@ def eow_stock(inventory: DataFrame, calendar: DataFrame, day: str = WEEK_END_DAY
     )
 
 
-def weekly_fact(sales: DataFrame, inventory: DataFrame, calendar: DataFrame,
-                day: str = WEEK_END_DAY) -> DataFrame:
+def weekly_fact(sales: DataFrame, inventory: DataFrame, calendar: DataFrame, day: str = WEEK_END_DAY,
+                values: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The 17-column weekly sales and stock fact (see the module docstring).
 
     One row per match of the three parts on K; keys missing from any part
     drop out.  eow_stock_supply = eow_on_hand / total_sale_qty rounded to 2
     places (null for a zero quantity); potential_low_stock_impact =
     total_sale_amt - eow_on_hand when exactly one low-stock pair was
-    counted, else 0.
+    counted, else 0.  ``values`` are the week-end quantities of the whole
+    inventory where the arguments hold some weeks only.
     """
     ws = weekly_sales(sales, calendar)
     wi = weekly_inventory(inventory, sales, calendar)
-    eow = eow_stock(inventory, calendar, day)
+    eow = eow_stock(inventory, calendar, day, values)
     joined = ws.join(wi, K).join(eow, K)
     return joined.select(
         *FACT_COLUMNS[:15],
