@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from stockroom import schemas
 from stockroom.operators import (
     approx, baskets, dimensions, late_rows, quality, rankings, readiness, rollups, sales_reports, stock, stock_flow,
-    trends, weekly)
-from stockroom.plans import batch, cleaning, export, models, period_counts, published_weeks, releases, saved_reports, star
+    stock_policy, trends, weekly)
+from stockroom.plans import (
+    batch, cleaning, export, models, period_counts, published_weeks, recovery, releases, saved_reports, star)
 from stockroom.session import saved, scratch_path
 from stockroom.streaming import inventory as streaming_inventory
 from stockroom.streaming import readiness as streaming_readiness
@@ -675,3 +676,39 @@ def saved_sql_reports(spark: SparkSession, root: str, reports: dict[str, str], d
     """Run saved SQL texts over calendar, inventory, product, sales and store, and publish each result."""
     tables = vars(source_frames(spark, root))
     return saved_reports.run_reports(spark, tables, reports, database, path or scratch_path(spark, "reports"))
+
+
+def missing_snapshot_recovery(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
+    """Export the snapshots that incomplete landing batches lack, each cut at its batch's date."""
+    run = scratch_path(spark, "recovery")
+    return recovery.recover_missing_snapshots(spark, Tables(spark, root).landing, source_frames(spark, root),
+                                              landing_root or f"{run}/landing", f"{run}/staging")
+
+
+def store_upload_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a store's sales are missing or far from usual."""
+    t = Tables(spark, root)
+    return quality.store_upload_alerts(t.sales, t.calendar)
+
+
+def month_end_stock_value(spark: SparkSession, root: str) -> DataFrame:
+    """Stock of each store at the end of every fiscal month, in units and at cost."""
+    t = Tables(spark, root)
+    return stock_flow.month_end_stock_value(t.sales, t.inventory, t.calendar)
+
+
+def revenue_change_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue change of each category and fiscal quarter against the year before, by cause."""
+    t = Tables(spark, root)
+    return trends.revenue_change_bridge(t.sales, t.calendar, t.products)
+
+
+def stock_transfer_plan(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Units to move between stores at ``as_of`` (today by default) before anything is ordered."""
+    t = Tables(spark, root)
+    return stock_policy.stock_transfer_plan(t.sales, t.inventory, _as_date(as_of))
+
+
+def reorder_policy_replay(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Lost sales and stock held had stores ordered by each of several policies."""
+    return stock_policy.reorder_policy_replay(Tables(spark, root).sales, _as_date(first), _as_date(last))

@@ -195,3 +195,35 @@ def calendar_validation(calendar: DataFrame, day: str = "6") -> DataFrame:
              & F.coalesce(F.col("_we_dt") == F.col("last_dt"), F.lit(False)) & ~overlaps)
     return weeks.select("yr_wk_num", "day_rows", "distinct_days", "first_dt", "last_dt",
                         "week_end_rows", valid.alias("is_valid"))
+
+
+def store_upload_alerts(sales: DataFrame, calendar: DataFrame, weeks: int = 8) -> DataFrame:
+    """Days on which a store's sales are missing, or below half or above twice the usual.
+
+    Usual is the median revenue of the same weekday in the ``weeks`` weeks before (an even
+    number); days without lines count as zero.  A store is checked on every calendar date
+    once it has that much history, also after its last sale.
+
+    Each day of sales is sent to the dates that look back on it.  A date that none reaches
+    has nothing usual to compare with, so no table of all stores and dates is needed.
+    """
+    daily = sales.where("store_key is not null and trans_dt is not null").groupBy("store_key", "trans_dt").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("sales_amt"), F.lit(0)).cast(MONEY).alias("revenue"))
+    opened = F.min("trans_dt").over(Window.partitionBy("store_key"))
+    seen = daily.withColumn("_from", F.date_add(opened, 7 * weeks)).withColumn(
+        "_back", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+    today = F.col("_back") == 0
+    days = seen.groupBy("store_key", F.date_add("trans_dt", 7 * F.col("_back")).alias("cal_dt"), "_from").agg(
+        F.coalesce(F.sum(F.when(today, F.col("lines"))), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum(F.when(today, F.col("revenue"))), F.lit(0)).cast(MONEY).alias("revenue"),
+        F.collect_list(F.when(~today, F.col("revenue"))).alias("_past")).where("cal_dt >= _from")
+    none = F.array_repeat(F.lit(0).cast(MONEY), weeks - F.size("_past"))
+    past = F.sort_array(F.concat("_past", none))
+    # Twice the median, so that comparisons stay exact.
+    twice = (past[weeks // 2 - 1] + past[weeks // 2]).cast(MONEY)
+    alert = (F.when(F.col("lines") == 0, "missing").when(4 * F.col("revenue") < F.col("_twice"), "low")
+             .when(F.col("revenue") > F.col("_twice"), "high"))
+    dates = broadcast_if_small(calendar.select("cal_dt").distinct(), bounded_by=calendar)
+    return days.join(dates, "cal_dt", "left_semi").withColumn("_twice", twice).where("_twice > 0").select(
+        "cal_dt", "store_key", alert.alias("alert"), "lines", "revenue",
+        (F.col("_twice").cast("double") / 2).alias("usual")).where("alert is not null")

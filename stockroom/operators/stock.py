@@ -354,6 +354,22 @@ def store_week_stock_health(inventory: DataFrame, sales: DataFrame, calendar: Da
                       ratio("oos_days", "stock_days").alias("oos_rate"), "low_stock_days", "waste_qty")
 
 
+def recent_demand(sales: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
+    """Units sold less returns per store and product in the ``window_days`` up to ``as_of``."""
+    first = as_of - dt.timedelta(days=window_days - 1)
+    return (_keys_present(sales, *PAIR).where(F.col("trans_dt").between(F.lit(first), F.lit(as_of)))
+            .groupBy(*PAIR).agg(F.sum("sales_qty").alias("demand")))
+
+
+def latest_stock(inventory: DataFrame, as_of: dt.date) -> DataFrame:
+    """(stock_dt, on_hand, on_order) per store and product from the last row up to
+    ``as_of`` with a known on-hand quantity; of several on that day the greatest counts."""
+    known = _keys_present(inventory, *PAIR, "inventory_on_hand_qty").where(F.col("cal_dt") <= F.lit(as_of))
+    return known.groupBy(*PAIR).agg(F.max(F.struct(
+        F.col("cal_dt").alias("stock_dt"), F.col("inventory_on_hand_qty").alias("on_hand"),
+        F.col("inventory_on_order_qty").alias("on_order"))).alias("_s")).select(*PAIR, "_s.*")
+
+
 def replenishment_orders(sales: DataFrame, inventory: DataFrame, as_of: dt.date,
                          window_days: int = 28, cover_days: int = 14) -> DataFrame:
     """Units to order for each store and product that sold in the last ``window_days``.
@@ -362,14 +378,9 @@ def replenishment_orders(sales: DataFrame, inventory: DataFrame, as_of: dt.date,
     rounded up to whole units.  Stock is that of the latest recorded day; of several
     rows on it the greatest on-hand, then the greatest on-order counts.
     """
-    first = as_of - dt.timedelta(days=window_days - 1)
-    demand = (_keys_present(sales, *PAIR).where(F.col("trans_dt").between(F.lit(first), F.lit(as_of)))
-              .groupBy(*PAIR).agg(F.sum("sales_qty").alias("demand")).where("demand > 0"))
-    known = _keys_present(inventory, *PAIR, "inventory_on_hand_qty").where(F.col("cal_dt") <= F.lit(as_of))
-    latest = known.groupBy(*PAIR).agg(F.max(F.struct(
-        F.col("cal_dt").alias("stock_dt"), F.col("inventory_on_hand_qty").alias("on_hand"),
-        F.col("inventory_on_order_qty").alias("on_order"))).alias("_s")).select(*PAIR, "_s.*")
-    rows = demand.join(latest, PAIR).withColumn("on_order", F.coalesce("on_order", F.lit(0)).cast(MONEY))
+    demand = recent_demand(sales, as_of, window_days).where("demand > 0")
+    rows = demand.join(latest_stock(inventory, as_of), PAIR).withColumn(
+        "on_order", F.coalesce("on_order", F.lit(0)).cast(MONEY))
     # In hundredths of a unit times the window's days all terms are whole numbers.
     short = F.greatest(F.lit(0), 100 * (cover_days * F.col("demand") - window_days * (F.col("on_hand") + F.col("on_order"))))
     whole = short.cast("decimal(38,0)")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.functions.joins import broadcast_if_small
 from stockroom.functions.numeric import MONEY
 from stockroom.operators.stock import DAY_KEY, PAIR, daily_units, distinct_days
 
@@ -75,3 +76,31 @@ def lost_sales_estimate(sales: DataFrame, inventory: DataFrame, calendar: DataFr
     return gone.join(weeks, "cal_dt").groupBy("yr_wk_num", "store_key").agg(
         F.count(F.lit(1)).alias("out_days"), F.count_if(F.col("_days") == 0).alias("unestimated_days"),
         estimated("_units").alias("lost_units"), estimated("_amt").alias("lost_amt"))
+
+
+def month_end_stock_value(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Units in stock and their value at the end of each fiscal month, per store.
+
+    Closing stock is the greatest on-hand quantity of the last day in the month on which a
+    store counted a product.  A unit costs what the product's lines of its latest selling day
+    up to the month's end cost on average, all stores together; sales after that end never
+    change a value.  Products that had not been sold by then count as uncosted.
+    """
+    months = distinct_days(calendar.where("yr_mnth_num is not null"), "yr_mnth_num")
+    counted = inventory.where("store_key is not null and prod_key is not null and inventory_on_hand_qty is not null")
+    closing = counted.join(months, "cal_dt").groupBy("yr_mnth_num", *PAIR).agg(
+        F.max(F.struct("cal_dt", F.col("inventory_on_hand_qty").alias("on_hand"))).alias("_last")).select(
+        "yr_mnth_num", *PAIR, "_last.on_hand")
+    costs = sales.where("sales_qty > 0 and sales_cost is not null and prod_key is not null and trans_dt is not null").groupBy(
+        "prod_key", F.col("trans_dt").alias("day")).agg(
+        (F.sum("sales_cost").cast("double") / F.sum("sales_qty").cast("double")).alias("cost"))
+    # Month ends take their place among a product's selling days and look back from there.
+    ends = broadcast_if_small(months.groupBy("yr_mnth_num").agg(F.max("cal_dt").alias("day")))
+    asked = closing.select("yr_mnth_num", "prod_key").distinct().join(ends, "yr_mnth_num")
+    until_day = Window.partitionBy("prod_key").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = asked.unionByName(costs, allowMissingColumns=True).withColumn(
+        "cost", F.last("cost", ignorenulls=True).over(until_day)).where("yr_mnth_num is not null").drop("day")
+    return closing.join(known, ["yr_mnth_num", "prod_key"]).groupBy("yr_mnth_num", "store_key").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("on_hand").cast(MONEY).alias("units"),
+        F.coalesce(F.sum(F.col("on_hand").cast("double") * F.col("cost")), F.lit(0.0)).alias("stock_value"),
+        F.count_if(F.col("cost").isNull()).alias("uncosted_products"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.functions.dims import first_by_nulls_last
 from stockroom.functions.joins import broadcast_if_small, with_calendar
 from stockroom.functions.numeric import MONEY, ratio
 from stockroom.operators.weekly import weekly_sales
@@ -79,3 +80,40 @@ def price_change_detection(sales: DataFrame) -> DataFrame:
         F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
     return out.select("prod_key", F.col("trans_dt").alias("change_dt"), "old_price", "new_price",
                       ratio(F.col("new_price") - F.col("old_price"), "old_price").alias("pct_change"))
+
+
+def revenue_change_bridge(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
+    """What changed each category's revenue since the same fiscal quarter a year before.
+
+    Products sold in one of the two quarters only are new or dropped.  For the others, the
+    change in units at the old average price is the volume effect, and the rest is the price
+    effect; where returns leave no positive quantity in either quarter, the change is
+    ``other_effect``.  The five effects add up to the change.  Quarters whose year before is
+    not in the calendar are left out.
+    """
+    quarters = calendar.where("yr_num is not null and qtr_num is not null")
+    days = broadcast_if_small(quarters.select("cal_dt", "yr_num", "qtr_num").distinct(), bounded_by=calendar)
+    sold = sales.where("prod_key is not null").join(days.withColumnRenamed("cal_dt", "trans_dt"), "trans_dt").groupBy(
+        "yr_num", "qtr_num", "prod_key").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(name)
+                                               for c, name in (("sales_qty", "units"), ("sales_amt", "amount"))])
+    # Each quarter's totals count for itself and, as the year before, for the next year.
+    turns = F.explode(F.array(F.lit(0), F.lit(1))).alias("ago")
+    both = sold.select("*", turns).groupBy((F.col("yr_num") + F.col("ago")).alias("yr_num"), "qtr_num", "prod_key").agg(
+        *[F.max(F.when(F.col("ago") == ago, F.col(c))).alias(name) for c, ago, name in (
+            ("units", 0, "units"), ("amount", 0, "now"), ("units", 1, "old_units"), ("amount", 1, "before"))])
+    known = quarters.select("yr_num", "qtr_num").distinct()
+    compared = known.join(known.withColumn("yr_num", F.col("yr_num") + 1), ["yr_num", "qtr_num"], "left_semi")
+    attrs = first_by_nulls_last(products, "prod_key", "category_name", "subcategory_name")
+    rows = both.join(broadcast_if_small(compared, bounded_by=calendar), ["yr_num", "qtr_num"]).join(
+        broadcast_if_small(attrs), "prod_key", "left")
+    new, dropped = F.col("before").isNull(), F.col("now").isNull()
+    priced = F.col("units").cast("double") * F.col("before").cast("double") / F.col("old_units").cast("double")
+    steady = (F.col("units") > 0) & (F.col("old_units") > 0)
+    money = lambda value, name: F.coalesce(F.sum(value), F.lit(0)).cast(MONEY).alias(name)
+    effect = lambda value, name: F.coalesce(F.sum(F.when(steady, value)), F.lit(0.0)).alias(name)
+    return rows.groupBy("yr_num", "qtr_num", "category_name").agg(
+        money("now", "revenue"), money("before", "prior_revenue"),
+        money(F.when(new, F.col("now")), "new_products"), money(F.when(dropped, -F.col("before")), "dropped_products"),
+        effect(priced - F.col("before").cast("double"), "volume_effect"),
+        effect(F.col("now").cast("double") - priced, "price_effect"),
+        money(F.when(~steady, F.col("now") - F.col("before")), "other_effect"))
