@@ -47,8 +47,10 @@ def quotas(shares: Sequence[float], blocks: int) -> list[int]:
     total = sum(shares)
     if not total or not blocks:
         return [0] * len(shares)
-    # Rounding down gives nobody a block too many; only the last few are dealt singly.
-    seats = [max(0, int(share * blocks / total) - 1) for share in shares]
+    # Seats whose quotient reaches a common bar all come first.  This bar is so high that
+    # they can't be too many, and leaves about one for each share to deal singly.
+    early = max(0.0, blocks - sum(share > 0 for share in shares) / 2)
+    seats = [int(share * early / total + 0.5) if early else 0 for share in shares]
     agenda = [(-share / (2 * n + 1), i) for i, (share, n) in enumerate(zip(shares, seats)) if share]
     heapq.heapify(agenda)
     for _ in range(blocks - sum(seats)):

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+LONG_SPAN = 64
 
 # Words are runs of bytes other than the space and the controls 9 to 13.
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -175,6 +177,10 @@ class SpanIds:
             cuts = np.sort(np.concatenate([block.offsets, block.ends]), kind="stable")
             cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
             hashes = _hash_spans(block.data, cuts[:-1])
+            # Sums of powers repeat among long regular spans, so those get a stronger hash.
+            for i in np.flatnonzero(np.diff(cuts) > LONG_SPAN).tolist():
+                digest = blake2b(block.data[cuts[i]:cuts[i + 1]], digest_size=8).digest()
+                hashes[i] = int.from_bytes(digest, "little")
             distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             self._learn(block.data, cuts, distinct, first)
             slot = np.searchsorted(self.known, distinct)[which]
