@@ -34,9 +34,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the mix takes them: not at all, once or twice."""
+    """Documents as often as the mix takes them: not at all, once or twice.
+
+    Rows that share an id are taken equally often, as often as the mix takes any of them.
+    """
     copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    taken = source_mix.mix(docs, source_mix.cycle_weights).select("doc_id", copies.alias("_copies")).where("_copies > 0")
+    taken = source_mix.mix(docs, source_mix.cycle_weights).groupBy("doc_id").agg(
+        F.max(copies).alias("_copies")).where("_copies > 0")
     return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
