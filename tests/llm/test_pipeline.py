@@ -26,3 +26,10 @@ def test_clean_documents_come_out_encoded_and_others_do_not(spark, tmp_dir):
 
 def test_empty_table_gives_an_empty_result(spark, tmp_dir):
     assert run(spark, tmp_dir, [], []) == []
+
+
+def test_rows_that_share_an_id_do_not_multiply(spark):
+    rows = [(1, "one two three four", "en", "a", 18)] * 2 + [(i, "five six seven", "en", "b", 14) for i in range(2, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and 0 < mixed.where("doc_id = 1").count() <= 4
