@@ -3,9 +3,9 @@
 Each distinct set of hashed shingles is ordered by hash, which orders it at
 random.  Its first shingles, the prefix, lead to possible partners: a shingle that
 few sets have in its prefix is an index key by itself, and a frequent one only
-together with the next shingle of the set.  All sets under a key of few sets meet, and
-those that share part of their prefixes form clusters; the sets under a key of many
-are one cluster.  Within a cluster exact overlaps decide.
+together with the next shingle, and only for sets that are mostly made of such.  All
+sets under a key of few sets meet, and those that share part of their prefixes form
+clusters; the sets under a key of many are one cluster.  Within a cluster exact overlaps decide.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from stockroom.session import saved
 # Of linked sets at least three in four of all shingles are common.  That a pair has
 # no two common neighbours among its first 48 has a chance below 1e-11.
 PREFIX = 48
+# Linked sets differ in at most a third as many shingles as either has.  That more than 36 of
+# their first 48 differ has a chance below 1e-11 as well.
+MOST_DIFFERING = 36
 RARE = 16
 BLOCK_SETS = 1000
 
@@ -70,10 +73,16 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     pairs = F.arrays_zip(F.col("prefix").alias("shingle"), F.slice("prefix", 2, PREFIX).alias("next"))
     rows = sets.select("id", "n", F.inline(pairs))
     counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    single = F.when(F.col("sets") <= RARE, F.col("shingle"))
+    found = rows.join(counts, "shingle").select("id", "n", "shingle", "next", (F.col("sets") > RARE).alias("frequent"))
+    # A set with more rare shingles than can differ shares one of them with every partner.  Only
+    # the others need frequent keys, so a footer under texts of their own brings none together.
+    common = found.where("frequent").groupBy("id").agg(F.count(F.lit(1)).alias("_frequent"))
+    own = F.size("prefix") - F.col("_frequent")
+    mostly_common = sets.join(common, "id").where(own <= F.least(F.col("n") / 3, F.lit(MOST_DIFFERING))).select("id")
     both = F.when(F.col("next").isNotNull(), F.xxhash64("shingle", "next"))
-    keyed = rows.join(counts, "shingle").select(
-        "id", "n", F.coalesce(single, both, "shingle").alias("key"))
+    keyed = found.where("not frequent").select("id", "n", F.col("shingle").alias("key")).unionByName(
+        found.where("frequent").join(mostly_common, "id", "left_semi").select(
+            "id", "n", F.coalesce(both, "shingle").alias("key")))
     # Under a key of many sets, partners that stand next to each other by size join them all.
     # Linked sets differ in size by a quarter at most, so a wider gap parts no linked sets.
     by_size = Window.partitionBy("key").orderBy("n", "id")

@@ -267,3 +267,16 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
 def test_toxicity_without_labels(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r["score"] for r in toxicity.score(docs, labels, F.lit(True)).collect()} == {0.0}
+
+
+def test_texts_with_a_common_footer_are_not_one_cluster(spark):
+    words = random.Random(5)
+    footer = " all rights reserved by the owners of this site and of its many parts"
+    own = [" ".join(f"w{words.randrange(10 ** 6)}" for _ in range(30 + 4 * i)) for i in range(60)]
+    texts = [text + footer for text in own] + [own[7] + " more" + footer]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = shingle_join.shingle_table(df)
+    clusters = shingle_join.candidate_clusters(sets.select("id", "n", "prefix"))
+    assert sorted(map(tuple, clusters.collect())) == [(7, 7), (60, 7)]
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.near_copies(df).collect()}
+    assert got == {**{i: i for i in range(60)}, 60: 7}
