@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pytest
 
+from stockroom import schemas
 from stockroom.operators import quality, stock, stock_flow, stock_policy, trends
 from stockroom.plans import export, recovery
 from stockroom.sources import files
@@ -176,3 +177,15 @@ def test_missing_snapshots_are_exported_for_their_own_date(spark, tmp_dir, monke
         assert frames.as_tuples(found) == expected
     back = export.read_snapshot(spark, f"{tmp_dir}/landing/product_2024-01-10.csv", "product")
     assert frames.as_tuples(back) == frames.as_tuples(source.product)
+
+
+def test_recovered_snapshots_of_a_long_history_are_small(spark, tmp_dir):
+    lines = spark.range(20000).selectExpr("date '2024-01-10' AS trans_dt", "id % 3 AS store_key", "id % 7 AS prod_key")
+    empty = spark.createDataFrame([], schemas.SALES)
+    sales = empty.unionByName(lines, allowMissingColumns=True)
+    source = export.SourceFrames(*[None] * 3, sales=sales, store=None)
+    listing = spark.createDataFrame([(f"landing/{table}_2024-01-{day}.csv", 9) for day in (10, 11, 12)
+                                     for table in ("store", "calendar", "product", "inventory")], "path string, size_bytes long")
+    found = recovery.recover_missing_snapshots(spark, listing, source, f"{tmp_dir}/landing", f"{tmp_dir}/staging")
+    assert [r["rows_written"] for r in found.collect()] == [20000] * 3
+    assert files.total_bytes(spark, f"{tmp_dir}/landing") < 3 * 20000 * len("2024-01-10")
