@@ -50,3 +50,20 @@ def test_any_stream_may_be_ahead(spark, tmp_dir, ahead):
     order = lambda r: tuple((v is not None, v) for v in r)
     assert frames.as_tuples(spark.read.parquet(f"{tmp_dir}/out"), [
         "outcome", "dt", "store_key", "prod_key", "trans_id", "on_hand"]) == sorted(expected, key=order)
+
+
+def test_rows_wait_only_while_a_partner_may_come_and_a_repeated_batch_changes_nothing(spark, tmp_dir):
+    day = lambda n: FIRST + dt.timedelta(days=n)
+    row = lambda is_sale, n, product, value: (is_sale, day(n), 1, product, value, day(n))
+    kinds = "is_sale boolean, dt date, store_key bigint, prod_key bigint, {} bigint, arrived_dt date"
+    rows = lambda *given: spark.createDataFrame([r for r in given if r[0]], kinds.format("trans_id")).unionByName(
+        spark.createDataFrame([r for r in given if not r[0]], kinds.format("on_hand")), allowMissingColumns=True).selectExpr(
+        "*", "null sales_qty", "null sales_amt", "null out_of_stock_flg")
+    waiting = pairs.WaitingRows(spark, f"{tmp_dir}/waiting", 7)
+    batches = [rows(row(True, 0, 1, 10), row(True, 0, 2, 20), row(False, 0, 1, 5)),
+               rows(row(True, 30, 1, 11), row(False, 30, 3, 6))]
+    for number in (0, 1, 1):
+        waiting.pair(batches[number], number, f"{tmp_dir}/out")
+    found = frames.as_tuples(pairs.outcomes(spark, f"{tmp_dir}/out"), ["outcome", "trans_id", "on_hand"])
+    assert found == [("paired", 10, 5), ("unpaired", 20, None)]
+    assert frames.as_tuples(waiting.before(2)[0], ["is_sale", "prod_key"]) == [(False, 3), (True, 1)]
