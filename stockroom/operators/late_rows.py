@@ -10,9 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.joins import with_calendar
+from stockroom.functions.joins import broadcast_if_small, with_calendar
 from stockroom.functions.numeric import MONEY
-from stockroom.operators.stock import distinct_days
+from stockroom.operators.stock import DAY_KEY, PAIR, distinct_days
 from stockroom.operators.weekly import FACT_COLUMNS, WEEK_END_DAY, weekly_fact
 from stockroom.session import saved
 
@@ -68,10 +68,11 @@ class States:
 
 
 def facts_at(states: States, sales: DataFrame, stock: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The weekly fact at each point, with ``state``, of all weeks that may differ between them.
+    """The weekly fact at each point, with ``state``, of all its keys that may differ between them.
 
-    These are the weeks of rows that came in after the first point, and those with a stock
-    quantity that was only then seen on a week-end day.
+    These are the weeks, stores and products of rows that came in after the first point, and
+    of rows with a stock quantity that was only then seen on a week-end day.  All other fact
+    rows are the same at each point, so their sales and stock are left out.
     """
     first = F.element_at("known", 1)
     week_ends = calendar.where(F.col("day_of_wk_num") == WEEK_END_DAY)
@@ -79,16 +80,23 @@ def facts_at(states: States, sales: DataFrame, stock: DataFrame, calendar: DataF
     on_week_end = with_calendar(stock.select("cal_dt", *quantities, first.alias("since")), week_ends, "cal_dt")
     since = {c: saved(on_week_end.where(F.col(c).isNotNull()).groupBy(c).agg(F.min("since").alias("since")), "week-end-values")
              for c in quantities}
-    days = [rows.where(first > 0).select(F.col(c).alias("cal_dt")) for rows, c in ((sales, "trans_dt"), (stock, "cal_dt"))]
-    days += [stock.join(values.where("since > 0").select(c), c, "left_semi").select("cal_dt") for c, values in since.items()]
-    found = with_calendar(reduce(DataFrame.unionByName, days).distinct(), calendar, "cal_dt", "yr_wk_num")
+    days = [rows.where(first > 0).select(F.col(c).alias("cal_dt"), *PAIR) for rows, c in ((sales, "trans_dt"), (stock, "cal_dt"))]
+    days += [stock.join(values.where("since > 0").select(c), c, "left_semi").select(*DAY_KEY) for c, values in since.items()]
+    found = saved(with_calendar(reduce(DataFrame.unionByName, days).distinct(), calendar, "cal_dt", "yr_wk_num")
+                  .select("yr_wk_num", *PAIR).distinct(), "changing-keys")
     # At most one number for each week of the calendar, and seven days.
     weeks = [r[0] for r in found.where("yr_wk_num is not null").select("yr_wk_num").distinct().collect()]
     part = calendar.where(F.col("yr_wk_num").isin(weeks))
     in_part = [r[0] for r in part.select("cal_dt").distinct().collect()]
+    whole_weeks = broadcast_if_small(saved(found.join(distinct_days(part, "yr_wk_num"), "yr_wk_num").select(*DAY_KEY).distinct(),
+                                           "changing-days"))
+
+    def changing(rows: DataFrame, date_col: str) -> DataFrame:
+        same_day = whole_weeks.withColumnRenamed("cal_dt", date_col)
+        return states.apart(rows.where(F.col(date_col).isin(in_part)).join(same_day, [date_col, *PAIR], "left_semi"))
+
     fact = states.together(weekly_fact(
-        states.apart(sales.where(F.col("trans_dt").isin(in_part))), states.apart(stock.where(F.col("cal_dt").isin(in_part))),
-        part, values=tuple(since[c].select(c) for c in quantities)))
+        changing(sales, "trans_dt"), changing(stock, "cal_dt"), part, values=tuple(since[c].select(c) for c in quantities)))
     # A stock row counts from the point at which both of its quantities are week-end ones.
     for c, name in zip(quantities, ("eow_on_hand", "eow_on_order")):
         fact = fact.join(since[c].withColumnRenamed(c, name), name).where("since <= state").drop("since")
@@ -101,7 +109,7 @@ def weekly_fact_late_lines(sales: DataFrame, inventory: DataFrame, late_sales: D
 
     Beside the fact rows added and removed stand the late sales lines and stock rows
     of the week that arrived on the date.  ``through_late`` tells whether the week
-    also changes when nothing dated on the date itself counts.  Only weeks that may have
+    also changes when nothing dated on the date itself counts.  Only fact rows that may have
     changed are computed, for all dates at once.
     """
     day = dt.timedelta(days=1)
