@@ -9,10 +9,11 @@ same batch produces the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.rows import replicate_rows
+from stockroom.session import saved
 from stockroom.sources import files
 
 
@@ -92,11 +93,11 @@ def missing_copies(snapshot: DataFrame, target: DataFrame) -> DataFrame:
 class IncrementalAppender:
     """Appends the new lines of cumulative daily snapshots to a parquet table.
 
-    Each run compares a digest of every date's lines first and matches rows, with
-    copy counts, only on the dates that differ, so a line that replaces another
-    one on an old date is appended too.  Those dates reach the parquet scans as an ``IN``
-    filter; appended files are clustered by date, so row-group statistics
-    skip the rest of the history.
+    Each run compares a digest of every date's lines first.  Dates of which the table has
+    nothing are appended as they are.  Rows are matched, with copy counts, only on other
+    dates that differ, so a line that replaces another one on an old date is appended too.
+    All these dates reach the parquet scans as an ``IN`` filter; appended files are
+    clustered by date, so row-group statistics skip the rest of the history.
     Missing lines are appended and the snapshot date is recorded in a commit
     log.  A run stopped midway is completed by rerunning it; rerunning a
     committed date appends nothing.
@@ -112,27 +113,35 @@ class IncrementalAppender:
             return self.spark.read.parquet(self.table_path).select(*self.schema.fieldNames())
         return self.spark.createDataFrame([], self.schema)
 
-    def _append(self, new: DataFrame) -> int:
-        # A reliable checkpoint (in spark.checkpoint.dir) fixes the difference
-        # before the append, so the write never reads the folder it extends.
-        new = new.checkpoint(eager=True)
-        added = new.count()
-        new.write.mode("append").parquet(self.table_path)
-        return added
-
     def changed_dates(self, snapshot: DataFrame) -> DataFrame:
-        """Dates (null included) whose lines differ between snapshot and table, by
-        their number and two sums of line hashes."""
+        """Dates (null included) whose lines differ between snapshot and table, by their number
+        and two sums of line hashes, with the snapshot's ``lines`` and whether they are ``all_new``."""
         d = self.date_col
 
         def digest(rows: DataFrame, name: str) -> DataFrame:
             fields = self.schema.fieldNames()
             sums = [F.sum(h.cast("decimal(38,0)")) for h in (F.xxhash64(*fields), F.xxhash64(F.lit(1), *fields))]
-            return rows.groupBy(d).agg(F.struct(F.count(F.lit(1)), *sums).alias(name))
+            return rows.groupBy(d).agg(F.struct(F.count(F.lit(1)).alias("lines"), *sums).alias(name))
 
         have = digest(self.table(), "_t").withColumnRenamed(d, "_d")
         both = digest(snapshot, "_s").join(have, F.col(d).eqNullSafe(F.col("_d")), "left")
-        return both.where(F.col("_t").isNull() | (F.col("_s") != F.col("_t"))).select(d)
+        return both.where(F.col("_t").isNull() | (F.col("_s") != F.col("_t"))).select(
+            d, "_s.lines", F.col("_t").isNull().alias("all_new"))
+
+    def missing(self, snapshot: DataFrame) -> tuple[DataFrame, int, DataFrame | None]:
+        """(lines of dates that the table has nothing of, their number, lines missing on other dates)."""
+        d, snap = self.date_col, snapshot.select(*self.schema.fieldNames())
+        # One row per calendar date at most: a bounded list, sent as a literal filter.
+        dates = self.changed_dates(snap).collect()
+
+        def on(picked: list) -> Column:
+            known = [r[0] for r in picked if r[0] is not None]
+            keep = F.col(d).isin(known) if known else F.lit(False)
+            return keep | F.col(d).isNull() if len(known) < len(picked) else keep
+
+        new, partly = [r for r in dates if r["all_new"]], [r for r in dates if not r["all_new"]]
+        rest = missing_copies(snap.where(on(partly)), self.table().where(on(partly))) if partly else None
+        return snap.where(on(new)), sum(r["lines"] for r in new), rest
 
     def last_committed(self):
         if not files.exists(self.spark, self.log_path):
@@ -142,18 +151,15 @@ class IncrementalAppender:
     def append(self, snapshot: DataFrame, snapshot_date) -> int:
         """Append the missing lines of ``snapshot`` and commit ``snapshot_date``.
         Returns the number of lines appended."""
-        snap = snapshot.select(*self.schema.fieldNames())
-        d = self.date_col
-        # One row per calendar date at most: a bounded list, sent as a literal filter.
-        dates = [r[0] for r in self.changed_dates(snap).collect()]
-        if not dates:
-            added = 0
-        else:
-            known = [x for x in dates if x is not None]
-            keep = F.col(d).isin(known) if known else F.lit(False)
-            if len(known) < len(dates):
-                keep = keep | F.col(d).isNull()
-            added = self._append(missing_copies(snap.where(keep), self.table().where(keep)))
+        new, added, rest = self.missing(snapshot)
+        if rest is not None:
+            # Written aside first, so that no append reads the folder it extends.
+            rest = saved(rest, "missing-lines")
+        if added:
+            new.write.mode("append").parquet(self.table_path)
+        if rest is not None:
+            added += rest.count()
+            rest.write.mode("append").parquet(self.table_path)
         log = self.spark.createDataFrame([(snapshot_date, added)], "snapshot_date date, rows_added bigint")
         log.write.mode("append").parquet(self.log_path)
         return added
