@@ -5,7 +5,8 @@ read back.  Sales and inventory snapshots hold all history, so a new one must ha
 row of the batch released before it.  To find lost rows, the lines of each date are
 first compared by a digest that was kept with that batch; only dates that differ are
 compared row by row.  A good batch then moves into the landing root as one folder, which
-also keeps its report and digests.
+also keeps its report and digests.  As each batch repeats nearly all history, its part
+files are compressed.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ class Releases:
         rows = []
         for table in EXPORT_ORDER:
             path = f"{staged}/{snapshot_name(table, day)}"
-            write_csv(snapshot_frame(frames, table, day), path)
+            write_csv(snapshot_frame(frames, table, day), path, compression="gzip")
             digests(read_snapshot(self.spark, path, table), table).write.parquet(f"{staged}/{DIGESTS}/{table}")
             count = self.spark.read.parquet(f"{staged}/{DIGESTS}/{table}").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
             size, lost = files.total_bytes(self.spark, path), self._lost(table, staged, day, before)
