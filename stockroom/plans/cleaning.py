@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import quality
+from stockroom.session import saved
 
 
 def write_dedupe_sales(spark: SparkSession, sales: DataFrame, out_root: str) -> DataFrame:
     """Write ``sales_dedup`` (one copy of each distinct line) and
     ``sales_removed_copies`` (the other copies) under ``out_root``; return the
     de-duplicated table as read back."""
-    # The twelve-column grouping feeds both outputs; a reliable checkpoint
-    # computes it once.
-    kept, removed = quality.split_copies(quality.line_copies(sales).checkpoint())
+    # Few lines repeat, so grouping them where they are read would hold nearly all of them
+    # in memory; they are dealt out first.  The grouping is written once for both outputs.
+    dealt = sales.repartition(*quality.SALES_COLUMNS)
+    kept, removed = quality.split_copies(saved(quality.line_copies(dealt), "line-copies"))
     kept.write.mode("overwrite").parquet(f"{out_root}/sales_dedup")
     removed.write.mode("overwrite").parquet(f"{out_root}/sales_removed_copies")
     return spark.read.parquet(f"{out_root}/sales_dedup")
