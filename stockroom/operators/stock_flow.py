@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.joins import broadcast_if_small
 from stockroom.functions.numeric import MONEY
-from stockroom.operators.stock import DAY_KEY, PAIR, daily_units, distinct_days
+from stockroom.operators.stock import DAY_KEY, PAIR, daily_units, dealt_by_day, distinct_days
 
 # Days before a stock-out from which its usual sales are taken.
 LOOK_BACK = 28
@@ -33,7 +33,7 @@ def stock_movement_reconciliation(sales: DataFrame, inventory: DataFrame, calend
     greatest quantities count.
     """
     days = _with_sales(
-        inventory.where("cal_dt is not null and store_key is not null and prod_key is not null").groupBy(*DAY_KEY).agg(
+        dealt_by_day(inventory).groupBy(*DAY_KEY).agg(
             F.max("inventory_on_hand_qty").alias("on_hand"), F.max("waste_qty").alias("waste")), sales)
     series = Window.partitionBy(*PAIR).orderBy("cal_dt")
     until_now = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
