@@ -60,7 +60,7 @@ def lost_sales_estimate(sales: DataFrame, inventory: DataFrame, calendar: DataFr
     day before them are counted but not estimated.
     """
     flag = F.col("out_of_stock_flg")
-    stock = inventory.where("cal_dt is not null and store_key is not null and prod_key is not null").groupBy(*DAY_KEY).agg(
+    stock = dealt_by_day(inventory).groupBy(*DAY_KEY).agg(
         F.when(F.max((flag == 1).cast("int")) == 1, True).when(F.max((flag == 0).cast("int")) == 1, False).alias("out"))
     days = stock.where("out is not null").join(
         daily_units(sales).select(*DAY_KEY, "sold_qty", "sold_amt"), DAY_KEY, "left").select(
