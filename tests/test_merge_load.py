@@ -76,3 +76,14 @@ def test_replicate_rows_splits_large_counts(spark):
     df = spark.createDataFrame([("a", 25), ("b", 0), ("c", 1), ("d", -3)], "k string, n long")
     out = {r["k"]: r["count"] for r in replicate_rows(df, "n", chunk=4).groupBy("k").count().collect()}
     assert out == {"a": 25, "c": 1}
+
+
+def test_dates_new_to_the_table_are_not_matched(spark, tmp_dir):
+    cols = ["trans_id", "trans_dt"]
+    old, new = [(1, "2024-06-24"), (2, "2024-06-24")], [(3, "2024-06-25"), (3, "2024-06-25"), (4, None)]
+    app = merge.IncrementalAppender(spark, f"{tmp_dir}/t", f"{tmp_dir}/log", schemas.SALES)
+    assert app.append(frames.sales(spark, cols, old), dt.date(2024, 6, 24)) == 2
+    lines, number, rest = app.missing(frames.sales(spark, cols, old + new))
+    assert rest is None and number == 3 and sorted(r[0] for r in lines.select("trans_id").collect()) == [3, 3, 4]
+    assert app.append(frames.sales(spark, cols, old + new), dt.date(2024, 6, 25)) == 3
+    assert app.append(frames.sales(spark, cols, old + new), dt.date(2024, 6, 25)) == 0
