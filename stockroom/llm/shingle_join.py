@@ -5,12 +5,13 @@ random.  Its first shingles, the prefix, lead to possible partners: a shingle th
 few sets have in its prefix is an index key by itself, and a frequent one only
 together with the next shingle, and only for sets that are mostly made of such.  All
 sets under a key of few sets meet, and those that share part of their prefixes form
-clusters; the sets under a key of many are one cluster.  Within a cluster exact overlaps decide.
+clusters; the sets under a key of many are one cluster.  Large clusters part again where prefixes have
+too little in common.  Within a cluster exact overlaps decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -70,19 +71,23 @@ def shingle_table(df: DataFrame, width: int = 5, key: str = "doc_id", text: str
 
 def candidate_clusters(sets: DataFrame) -> DataFrame:
     """(node, component) for sets (id, n, prefix) that may link with others."""
-    pairs = F.arrays_zip(F.col("prefix").alias("shingle"), F.slice("prefix", 2, PREFIX).alias("next"))
-    rows = sets.select("id", "n", F.inline(pairs))
-    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    found = rows.join(counts, "shingle").select("id", "n", "shingle", "next", (F.col("sets") > RARE).alias("frequent"))
+    # Few shingles are in several prefixes.  Rows travel once to find those, and only those go on.
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    found = saved(sets.select("id", "n", F.explode("prefix").alias("shingle")).withColumn("sets", sharing).where("sets > 1")
+                  .select("id", "n", "shingle", (F.col("sets") > RARE).alias("frequent")), "shared-shingles")
     # A set with more rare shingles than can differ shares one of them with every partner.  Only
     # the others need frequent keys, so a footer under texts of their own brings none together.
-    common = found.where("frequent").groupBy("id").agg(F.count(F.lit(1)).alias("_frequent"))
-    own = F.size("prefix") - F.col("_frequent")
-    mostly_common = sets.join(common, "id").where(own <= F.least(F.col("n") / 3, F.lit(MOST_DIFFERING))).select("id")
+    frequent = found.where("frequent")
+    own = F.least("n", F.lit(PREFIX)) - F.count(F.lit(1))
+    mostly_common = frequent.groupBy("id", "n").agg(own.alias("own")).where(
+        F.col("own") <= F.least(F.col("n") / 3, F.lit(MOST_DIFFERING))).select("id").distinct()
+    pairs = F.arrays_zip(F.col("prefix").alias("shingle"), F.slice("prefix", 2, PREFIX).alias("next"))
     both = F.when(F.col("next").isNotNull(), F.xxhash64("shingle", "next"))
     keyed = found.where("not frequent").select("id", "n", F.col("shingle").alias("key")).unionByName(
-        found.where("frequent").join(mostly_common, "id", "left_semi").select(
-            "id", "n", F.coalesce(both, "shingle").alias("key")))
+        sets.join(broadcast_if_small(saved(mostly_common, "mostly-common-sets")), "id", "left_semi")
+        .select("id", "n", F.inline(pairs))
+        .join(broadcast_if_small(saved(frequent.select("shingle").distinct(), "frequent-shingles")), "shingle", "left_semi")
+        .select("id", "n", F.coalesce(both, "shingle").alias("key")))
     # Under a key of many sets, partners that stand next to each other by size join them all.
     # Linked sets differ in size by a quarter at most, so a wider gap parts no linked sets.
     by_size = Window.partitionBy("key").orderBy("n", "id")
@@ -92,17 +97,32 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     partner = F.explode(F.when(F.col("many"), F.slice("before", -1, 1)).otherwise(F.col("before")))
     met = (ranked.select("id", "n", "many", partner.alias("partner")).where("4 * partner.n >= 3 * n")
            .groupBy("id", F.col("partner.id").alias("other")).agg(F.max("many").alias("many")))
-    prefixes = sets.select("id", "prefix")
-    known = met.join(prefixes, "id").join(prefixes.select(F.col("id").alias("other"), F.col("prefix").alias("_prefix")), "other")
-    shared = 3 * F.size(F.array_intersect("prefix", "_prefix")) >= F.least(F.size("prefix"), F.size("_prefix"))
-    return connected_components(known.where(F.col("many") | shared), "id", "other")
-
-
-def _link(least: int):
-    """Labels for the sets of one task: equal where links of at least ``least`` per cent connect them."""
+    # Two prefixes have only such shingles in common as are in several prefixes.
+    shared = found.groupBy("id").agg(F.least(F.max("n"), F.lit(PREFIX)).alias("n"), F.collect_set("shingle").alias("shingles"))
+    known = met.join(shared, "id").join(
+        shared.select(F.col("id").alias("other"), F.col("n").alias("_n"), F.col("shingles").alias("_shingles")), "other")
+    close = 3 * F.size(F.array_intersect("shingles", "_shingles")) >= F.least("n", "_n")
+    clusters = saved(connected_components(known.where(F.col("many") | close), "id", "other"), "candidate-clusters")
+    # A large cluster is mostly a chain of sets that only their neighbours resemble.  Prefixes, much
+    # smaller than sets, tell which of its sets may link.
+    large = saved(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > BLOCK_SETS)
+                  .select("component"), "large-clusters")
+    if large.isEmpty():
+        return clusters
+    inside = clusters.join(broadcast_if_small(large), "component").select(
+        F.col("node").alias("id"), F.col("component").alias("cluster"))
+    near = linked_in_clusters(shared.join(broadcast_if_small(inside), "id"), inside, 4 * BLOCK_SETS,
+                              lambda common, n, others: 3 * common >= np.minimum(n, others))
+    return clusters.join(broadcast_if_small(large), "component", "left_anti").select("node", "component").unionByName(
+        connected_components(near, "id", "label"))
+
+
+def _link(links: Callable[[np.ndarray, int, np.ndarray], np.ndarray]):
+    """Labels for the sets of one task: equal where links connect them.  ``links`` tells from
+    the numbers of common shingles and the sizes of a set and of all others which ones it links with."""
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         ids, sets = frame["id"].to_numpy(), frame["shingles"].tolist()
-        size = np.array([len(s) for s in sets])
+        n, size = frame["n"].to_numpy(), np.array([len(s) for s in sets])
         owner = np.repeat(np.arange(len(sets)), size)
         _, which = np.unique(np.concatenate(sets), return_inverse=True)
         order = np.argsort(which, kind="stable")
@@ -117,7 +137,8 @@ def _link(least: int):
             reach = count[own]
             at = np.repeat(begin[own] - (np.cumsum(reach) - reach), reach) + np.arange(reach.sum())
             common = np.bincount(holders[at], minlength=len(sets))
-            linked = 100 * common >= least * (size[u] + size - common)
+            linked = links(common, n[u], n)
+            linked[u] = True
             joined = np.unique(label[linked])
             label[np.isin(label, joined)] = joined[0]
             if centre is None and 2 * linked.sum() >= len(sets):
@@ -128,6 +149,21 @@ def _link(least: int):
     return link
 
 
+def linked_in_clusters(sets: DataFrame, clusters: DataFrame, block_sets: int,
+                       links: Callable[[np.ndarray, int, np.ndarray], np.ndarray]) -> DataFrame:
+    """(id, label) edges that connect linked ones of ``sets`` (id, cluster, n, shingles) within each
+    of ``clusters`` (id, cluster).
+
+    Large clusters are compared block against block, so a task holds two blocks at most.
+    """
+    blocks_of = broadcast_if_small(clusters.groupBy("cluster").agg((F.count(F.lit(1)) / block_sets).cast("int").alias("last")))
+    own = F.pmod(F.xxhash64("id"), F.col("last") + 1).cast("int")
+    dealt = sets.join(blocks_of, "cluster").select(
+        "id", "cluster", "n", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0), "last")).alias("other"))
+    return saved(dealt.groupBy("cluster", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+                 .applyInPandas(_link(links), "id long, label long").where("id <> label"), "shingle-links")
+
+
 def near_copies(df: DataFrame, least: int = 75, width: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) for every row of ``df``.
 
@@ -138,29 +174,27 @@ def near_copies(df: DataFrame, least: int = 75, width: int = 5, key: str = "doc_
     """
     table = saved(shingle_table(df, width, key, text), "shingle-sets")
     same = ["n", "sum", "xor"]
-    classes = saved(table.where("n > 0").groupBy(*same).agg(F.min(F.struct("id", "prefix")).alias("first"))
-                    .select(*same, "first.*"), "distinct-shingle-sets")
-    clusters = saved(candidate_clusters(classes.select("id", "n", "prefix")), "shingle-clusters")
+    # Texts with equal sets are one class, which goes by its smallest key.
+    repeated = saved(table.where("n > 0").groupBy(*same).agg(F.min(F.struct("id")).alias("first"), F.count(F.lit(1)).alias("texts"))
+                     .where("texts > 1").drop("texts"), "repeated-shingle-sets")
+    named = table.join(broadcast_if_small(repeated), same, "left").withColumn(
+        "class", F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")))
+    classes = named.where("n > 0 and first is null").unionByName(
+        named.where("first is not null and id <=> class").dropDuplicates(["id", *same]))
+    clusters = saved(candidate_clusters(classes.select("id", "n", "prefix")), "shingle-clusters").select(
+        F.col("node").alias("id"), F.col("component").alias("cluster"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, sets in _sets(batch[2], width):
                 yield pa.RecordBatch.from_arrays(
-                    [batch[0].slice(at, len(sets)), batch[1].slice(at, len(sets)), _lists(sets)],
-                    names=["id", "cluster", "shingles"])
-    members = df.select(F.col(key).cast("long").alias("node"), F.col(text).alias("_text")).join(
-        broadcast_if_small(clusters), "node")
-    full = members.select("node", "component", "_text").mapInArrow(gather, "id long, cluster long, shingles array<long>")
-    # Large clusters are compared block against block, so a task holds two blocks at most.
-    blocks_of = clusters.groupBy(F.col("component").alias("cluster")).agg(
-        (F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("last"))
-    own = F.pmod(F.xxhash64("id"), F.col("last") + 1).cast("int")
-    dealt = full.join(blocks_of, "cluster").select(
-        "id", "cluster", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0), "last")).alias("other"))
-    found = saved(dealt.groupBy("cluster", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-                  .applyInPandas(_link(least), "id long, label long").where("id <> label"), "shingle-links")
-    groups = connected_components(found, "id", "label")
-    named = classes.join(groups, classes["id"] == groups["node"], "left").select(
-        *same, F.coalesce("component", "id").alias("component_id"))
-    return table.join(named, same, "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+                    [batch[0].slice(at, len(sets)), batch[1].slice(at, len(sets)),
+                     pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
+                    names=["id", "cluster", "n", "shingles"])
+    members = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("_text")).join(broadcast_if_small(clusters), "id")
+    full = members.select("id", "cluster", "_text").mapInArrow(gather, "id long, cluster long, n long, shingles array<long>")
+    found = linked_in_clusters(full, clusters, BLOCK_SETS,
+                               lambda common, n, others: 100 * common >= least * (n + others - common))
+    groups = saved(connected_components(found, "id", "label"), "linked-groups")
+    return named.join(broadcast_if_small(groups), (F.col("class") == F.col("node")) & (F.col("n") > 0), "left").select(
+        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "class", "id").alias("component_id"))

@@ -280,3 +280,16 @@ def test_texts_with_a_common_footer_are_not_one_cluster(spark):
     assert sorted(map(tuple, clusters.collect())) == [(7, 7), (60, 7)]
     got = {r["doc_id"]: r["component_id"] for r in shingle_join.near_copies(df).collect()}
     assert got == {**{i: i for i in range(60)}, 60: 7}
+
+
+def test_large_clusters_part_where_prefixes_differ(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "RARE", 2)
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 10)
+    passages = [[" ".join(f"w{x}.{y}.{k}" for k in range(60)) for y in range(7)] for x in range(7)]
+    # Any two of these texts have one passage of seven in common at most.
+    texts = [" ".join(passages[x][(a * x + b) % 7] for x in range(7)) for a in range(7) for b in range(7)]
+    df = spark.createDataFrame(list(enumerate([*texts, texts[30] + " more"])), "doc_id long, text string")
+    clusters = shingle_join.candidate_clusters(shingle_join.shingle_table(df).select("id", "n", "prefix"))
+    assert sorted(map(tuple, clusters.collect())) == [(30, 30), (49, 30)]
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.near_copies(df).collect()}
+    assert got == {**{i: i for i in range(49)}, 49: 30}
