sales_incremental_append: each file of the table is read once for its digests

Symptom: Every daily append read the whole sales table again to find out which dates had changed.
Evidence: With 4.25 million source lines, nine comparisons read 80,821,307 rows and took 2,245 CPU seconds a GB.
Fix: The digests of each file are kept beside the table, so a run reads only files that came since the last comparison. A first load is written without being compared.
Effect: at 1 GB of input CPU 2041 -> 1435 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 14.87 -> 7.70 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 11108 -> 6979 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 89.89 -> 46.46 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 2205 -> 1370 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 14.79 -> 7.62 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -9,6 +9,8 @@ same batch produces the same rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,12 +92,17 @@ def missing_copies(snapshot: DataFrame, target: DataFrame) -> DataFrame:
     return replicate_rows(need, "_n")
 
 
+# Hidden from readers of the table, as Spark hides all names that start with an underscore.
+DIGESTS = "_digests"
+
+
 class IncrementalAppender:
     """Appends the new lines of cumulative daily snapshots to a parquet table.
 
-    Each run compares a digest of every date's lines first.  Dates of which the table has
-    nothing are appended as they are.  Rows are matched, with copy counts, only on other
-    dates that differ, so a line that replaces another one on an old date is appended too.
+    Each run compares a digest of every date's lines first.  The table's digests are kept
+    beside its files, so a run reads only those that came since the last comparison.  Dates of
+    which the table has nothing are appended as they are.  Rows are matched, with copy counts, only
+    on other dates that differ, so a line that replaces another one on an old date is appended too.
     All these dates reach the parquet scans as an ``IN`` filter; appended files are
     clustered by date, so row-group statistics skip the rest of the history.
     Missing lines are appended and the snapshot date is recorded in a commit
@@ -113,24 +120,54 @@ class IncrementalAppender:
             return self.spark.read.parquet(self.table_path).select(*self.schema.fieldNames())
         return self.spark.createDataFrame([], self.schema)
 
+    def _digest(self, rows: DataFrame, *by: str) -> DataFrame:
+        """The number of lines and two sums of their hashes for each group ``by``."""
+        fields = self.schema.fieldNames()
+        total = lambda h: F.sum(h.cast("decimal(38,0)"))
+        return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"), total(F.xxhash64(*fields)).alias("one"),
+                                     total(F.xxhash64(F.lit(1), *fields)).alias("other"))
+
+    def kept_digests(self) -> DataFrame:
+        """Digests of files of the table by file and date, as runs kept them."""
+        root = f"{self.table_path}/{DIGESTS}"
+        folders = [f"{root}/{name}" for name in files.list_children(self.spark, root) if not name.startswith("_")]
+        schema = (f"file_name string, {self.date_col} {self.schema[self.date_col].dataType.simpleString()}, "
+                  "lines bigint, one decimal(38,0), other decimal(38,0)")
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def table_digests(self) -> DataFrame:
+        """Digests of all files of the table by file and date; only files without kept ones are read.
+
+        A file never changes once written.  Files of a stopped run, or those that others added, have
+        no digests yet, and digests of files that are gone do not count.
+        """
+        present = {name for name in files.list_children(self.spark, self.table_path) if name[0] not in "_."}
+        known = {r[0] for r in self.kept_digests().select("file_name").distinct().collect()}
+        if present - known:
+            rows = self.spark.read.parquet(self.table_path).select("*", "_metadata.file_name")
+            # Moved in whole, so that a stopped run never leaves a file with some of its dates only.
+            root, name = f"{self.table_path}/{DIGESTS}", uuid.uuid4().hex
+            self._digest(rows.where(F.col("file_name").isin(present - known)), "file_name", self.date_col).write.parquet(
+                f"{root}/_{name}")
+            files.move(self.spark, f"{root}/_{name}", f"{root}/{name}")
+        return self.kept_digests().where(~F.col("file_name").isin(known - present))
+
     def changed_dates(self, snapshot: DataFrame) -> DataFrame:
         """Dates (null included) whose lines differ between snapshot and table, by their number
         and two sums of line hashes, with the snapshot's ``lines`` and whether they are ``all_new``."""
-        d = self.date_col
-
-        def digest(rows: DataFrame, name: str) -> DataFrame:
-            fields = self.schema.fieldNames()
-            sums = [F.sum(h.cast("decimal(38,0)")) for h in (F.xxhash64(*fields), F.xxhash64(F.lit(1), *fields))]
-            return rows.groupBy(d).agg(F.struct(F.count(F.lit(1)).alias("lines"), *sums).alias(name))
-
-        have = digest(self.table(), "_t").withColumnRenamed(d, "_d")
-        both = digest(snapshot, "_s").join(have, F.col(d).eqNullSafe(F.col("_d")), "left")
-        return both.where(F.col("_t").isNull() | (F.col("_s") != F.col("_t"))).select(
-            d, "_s.lines", F.col("_t").isNull().alias("all_new"))
+        d, parts = self.date_col, ("lines", "one", "other")
+        have = self.table_digests().groupBy(F.col(d).alias("_d")).agg(
+            F.struct(*[F.sum(c).alias(c) for c in parts]).alias("_t"))
+        both = self._digest(snapshot, d).join(have, F.col(d).eqNullSafe(F.col("_d")), "left")
+        return both.where(F.col("_t").isNull() | (F.struct(*parts) != F.col("_t"))).select(
+            d, "lines", F.col("_t").isNull().alias("all_new"))
 
     def missing(self, snapshot: DataFrame) -> tuple[DataFrame, int, DataFrame | None]:
         """(lines of dates that the table has nothing of, their number, lines missing on other dates)."""
         d, snap = self.date_col, snapshot.select(*self.schema.fieldNames())
+        if not files.exists(self.spark, self.table_path):
+            return snap, snap.count(), None
         # One row per calendar date at most: a bounded list, sent as a literal filter.
         dates = self.changed_dates(snap).collect()
 

@@ -87,3 +87,31 @@ def test_dates_new_to_the_table_are_not_matched(spark, tmp_dir):
     assert rest is None and number == 3 and sorted(r[0] for r in lines.select("trans_id").collect()) == [3, 3, 4]
     assert app.append(frames.sales(spark, cols, old + new), dt.date(2024, 6, 25)) == 3
     assert app.append(frames.sales(spark, cols, old + new), dt.date(2024, 6, 25)) == 0
+
+
+def test_each_file_of_the_table_is_digested_once(spark, tmp_dir, monkeypatch):
+    cols = ["trans_id", "trans_dt"]
+    lines = [(1, "2024-06-24"), (1, "2024-06-24"), (2, None), (3, "2024-06-25"), (4, "2024-06-26"), (5, "2024-06-27")]
+    app = merge.IncrementalAppender(spark, f"{tmp_dir}/t", f"{tmp_dir}/log", schemas.SALES)
+    read, digest = [], merge.IncrementalAppender._digest
+    monkeypatch.setattr(merge.IncrementalAppender, "_digest", lambda self, rows, *by: (
+        read.append(rows.count()) if "file_name" in by else None, digest(self, rows, *by))[1])
+    assert [app.append(frames.sales(spark, cols, lines[:n]), dt.date(2024, 6, 24)) for n in (3, 4, 5, 5)] == [3, 1, 1, 0]
+    assert read == [3, 1, 1]
+    _same_multiset(app.table(), frames.sales(spark, cols, lines[:5]))
+
+
+def test_lines_written_or_removed_between_runs_are_noticed(spark, tmp_dir):
+    cols = ["trans_id", "trans_dt"]
+    lines = [(1, "2024-06-24"), (2, None), (3, "2024-06-25"), (3, "2024-06-25")]
+    sales, day = frames.sales(spark, cols, lines), dt.date(2024, 6, 25)
+    app = merge.IncrementalAppender(spark, f"{tmp_dir}/t", f"{tmp_dir}/log", schemas.SALES)
+    assert app.append(sales.where("trans_id = 1").coalesce(1), day) == 1
+    assert app.append(sales.where("trans_id <= 2"), day) == 1
+    # A run that stopped midway left one of two copies.
+    sales.where("trans_id = 3").limit(1).write.mode("append").parquet(f"{tmp_dir}/t")
+    assert [app.append(sales, day), app.append(sales, day)] == [1, 0]
+    first = app.kept_digests().where("trans_dt = '2024-06-24'").first()["file_name"]
+    os.remove(f"{tmp_dir}/t/{first}")
+    assert [app.append(sales, day), app.append(sales, day)] == [1, 0]
+    _same_multiset(app.table(), sales)
