@@ -90,3 +90,14 @@ def test_rounding_is_exact(spark):
     cal = frames.calendar(spark, "2024-01-01", 7)
     row = weekly.weekly_sales(sales, cal).collect()[0]
     assert row["avg_sale_price"] == Decimal("1.00")
+
+
+def test_week_end_quantities_come_from_one_pass(spark, monkeypatch):
+    _, inv, cal = _inputs(spark)
+    passes, checkpoint = [], type(inv).checkpoint
+    monkeypatch.setattr(type(inv), "checkpoint", lambda df, *args: (passes.append(df), checkpoint(df, *args))[1])
+    on_hand, on_order = weekly.week_end_values(inv, cal)
+    assert len(passes) == 1
+    assert frames.as_tuples(on_hand) == [(D(n),) for n in (2, 3, 6, 10, 20)]
+    assert frames.as_tuples(on_order) == [(D(n),) for n in (5, 8)]
+    assert on_hand.columns == ["inventory_on_hand_qty"] and on_order.columns == ["inventory_on_order_qty"]
