@@ -3,10 +3,10 @@
 The five snapshots of a date are written into one folder outside the landing root and
 read back.  Sales and inventory snapshots hold all history, so a new one must have every
 row of the batch released before it.  To find lost rows, the lines of each date are
-first compared by a digest that was kept with that batch; only dates that differ are
-compared row by row.  A good batch then moves into the landing root as one folder, which
-also keeps its report and digests.  As each batch repeats nearly all history, its part
-files are compressed.
+first compared by a digest that was kept with that batch.  A date that is gone has lost
+all its rows; only dates that differ otherwise are compared row by row.  A good batch then
+moves into the landing root as one folder, which also keeps its report and digests.  As
+each batch repeats nearly all history, its part files are compressed.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from stockroom.sources.csv import write_csv
 LOG = logging.getLogger(__name__)
 # Hidden from listings, as Spark hides all names that start with an underscore.
 REPORT, DIGESTS = "_report", "_digests"
+DIGEST_SCHEMA = "day date, n bigint, one decimal(38,0), other decimal(38,0)"
 REPORT_SCHEMA = ("batch_date date, table_name string, rows_staged bigint, bytes bigint, over_cap boolean, "
                  "rows_lost bigint, released boolean")
 
@@ -70,20 +71,26 @@ class Releases:
         """The snapshots of a released batch, as the weekly transform takes them."""
         return {table: f"{self.landing_root}/{day}/{snapshot_name(table, day)}" for table in EXPORT_ORDER}
 
+    def _digests(self, folder: str, table: str) -> DataFrame:
+        """The digests kept with the batch in ``folder``."""
+        return self.spark.read.schema(DIGEST_SCHEMA).parquet(f"{folder}/{DIGESTS}/{table}")
+
     def _lost(self, table: str, staged: str, day: dt.date, before: dt.date | None) -> int:
         if before is None:
             return 0
-        old = self.spark.read.parquet(f"{self.landing_root}/{before}/{DIGESTS}/{table}")
-        new = self.spark.read.parquet(f"{staged}/{DIGESTS}/{table}").select(
-            F.col("day").alias("_day"), F.struct("n", "one", "other").alias("_new"))
-        differs = old.join(new, F.col("day").eqNullSafe(F.col("_day")), "left").where(
+        new = self._digests(staged, table).select(F.col("day").alias("_day"), F.struct("n", "one", "other").alias("_new"))
+        differs = self._digests(f"{self.landing_root}/{before}", table).join(
+            new, F.col("day").eqNullSafe(F.col("_day")), "left").where(
             ~F.struct("n", "one", "other").eqNullSafe(F.col("_new")))
-        days = [r["day"] for r in differs.select("day").collect()]  # one for each date at most
+        found = differs.select("day", "n", F.col("_new").isNull().alias("gone")).collect()  # one for each date at most
+        gone = sum(r["n"] for r in found if r["gone"])
+        days = [r["day"] for r in found if not r["gone"]]
         if not days:
-            return 0
+            return gone
         pick = F.lit(True) if table not in CUTOFF_COLUMN else _day(table).isin(days)
-        return rows_lost(read_snapshot(self.spark, self.paths(before)[table], table).where(pick),
-                         read_snapshot(self.spark, f"{staged}/{snapshot_name(table, day)}", table).where(pick))
+        return gone + rows_lost(
+            read_snapshot(self.spark, self.paths(before)[table], table).where(pick),
+            read_snapshot(self.spark, f"{staged}/{snapshot_name(table, day)}", table).where(pick))
 
     def release(self, frames: SourceFrames, day: dt.date) -> DataFrame:
         """Stage the batch of ``day``, check it against the newest batch released before
@@ -102,7 +109,7 @@ class Releases:
             path = f"{staged}/{snapshot_name(table, day)}"
             write_csv(snapshot_frame(frames, table, day), path, compression="gzip")
             digests(read_snapshot(self.spark, path, table), table).write.parquet(f"{staged}/{DIGESTS}/{table}")
-            count = self.spark.read.parquet(f"{staged}/{DIGESTS}/{table}").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+            count = self._digests(staged, table).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
             size, lost = files.total_bytes(self.spark, path), self._lost(table, staged, day, before)
             rows.append((day, table, count, size, size > schemas.EXPORT_FILE_CAP_BYTES, lost))
             if rows[-1][4] or lost:

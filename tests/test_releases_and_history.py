@@ -43,6 +43,23 @@ def test_batch_that_lost_lines_is_held_back(spark, tmp_dir, source):
     assert desk.dates() == [FRIDAY, SUNDAY]
 
 
+def test_only_dates_that_both_batches_have_are_compared_row_by_row(spark, tmp_dir, source, monkeypatch):
+    desk = releases.Releases(spark, f"{tmp_dir}/landing", f"{tmp_dir}/staging")
+    compared, rows_lost = [], releases.rows_lost
+    monkeypatch.setattr(releases, "rows_lost", lambda before, after: (
+        compared.append((before.count(), after.count())), rows_lost(before, after))[1])
+    desk.release(source, SATURDAY)
+    # A whole date is gone with both copies of its line, and so are all stock rows and products.
+    cut = replace(source, sales=source.sales.where("trans_dt > '2024-01-11'"), inventory=source.inventory.limit(0),
+                  product=source.product.limit(0))
+    assert lost(desk.release(cut, SUNDAY)) == {"sales": 2, "inventory": 1, "product": 2} and compared == []
+    # One date is gone, and on another one a line has changed.
+    changed = cut.sales.selectExpr(*[c if c != "sales_qty" else "cast(if(trans_id = 2, 9, sales_qty) as decimal(38,2)) sales_qty"
+                                     for c in source.sales.columns])
+    assert lost(desk.release(replace(source, sales=changed), SUNDAY)) == {"sales": 3} and compared == [(1, 1)]
+    assert desk.dates() == [SATURDAY]
+
+
 def test_release_that_stops_at_any_move_leaves_no_part(spark, tmp_dir, source, monkeypatch):
     desk = releases.Releases(spark, f"{tmp_dir}/landing", f"{tmp_dir}/staging")
     move = files.move
